@@ -61,6 +61,18 @@ def external_table(spark: SparkSession, name: str, ds: Dataset, path: str) -> Da
     return spark.table(name)
 
 
+def register_parquet_table(spark: SparkSession, name: str, path: str, schema: str) -> DataFrame:
+    """(Re)define ``name`` as an external Parquet table over the dataset at ``path``.
+
+    The table carries the full schema; partition folders are discovered when the
+    table is read, so registering never lists them and a rerun simply redefines
+    the table over the freshly written files.
+    """
+    drop_table_if_exists(spark, name)
+    spark.sql(f"CREATE TABLE {_ident(name)} ({schema}) USING parquet LOCATION {_quote(path)}")
+    return spark.table(name)
+
+
 def create_table_as_select(
     spark: SparkSession,
     name: str,
@@ -71,16 +83,17 @@ def create_table_as_select(
     """Store a query's rows as a Parquet table, replacing earlier contents.
 
     With ``path`` the table is external at that folder, so reruns succeed also
-    from a new process; without it the table is managed by its database.
+    from a new process whose catalog does not know the table; without it the
+    table is managed by its database.
     """
     if path is None:
         writer = df.write.mode("overwrite").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(name)
-    else:
-        write_parquet(df, path, partition_by, table=name)
-    return spark.table(name)
+        return spark.table(name)
+    write_parquet(df, path, partition_by)
+    return register_parquet_table(spark, name, path, df.schema.toDDL())
 
 
 def temp_view(df: DataFrame, name: str) -> DataFrame:

@@ -4,8 +4,8 @@ Each dataset is read with its declared schema, renamed to snake case, given the
 audit columns and written as Parquet, replacing earlier contents. Nothing is
 filtered, merged or deduplicated: repeated raw rows stay repeated, and rows whose
 references point nowhere are kept. The job is one scan-project-write stage per
-dataset (plus a rebalance for the partitioned ones), so it scales with the input
-and needs no shuffle beyond clustering the partitioned outputs.
+dataset; the two partitioned datasets add one range split before the write
+(see ``paddock.sources.writers``), so each partition value lands in few files.
 """
 
 from __future__ import annotations
@@ -13,10 +13,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.audit import stamp_ingestion_date, tag_data_source
+from paddock.plans.catalog import register_parquet_table
 from paddock.sources.datasets import (
     CIRCUITS,
     CONSTRUCTORS,
@@ -62,6 +64,25 @@ def read_processed(spark: SparkSession, ds: Dataset, path: str) -> DataFrame:
     return read_parquet(spark, path, processed_schema(spark, ds)).select(*ds.processed_columns)
 
 
+def read_partition(spark: SparkSession, ds: Dataset, path: str, value) -> DataFrame:
+    """Read the rows of one value of a dataset's (single) partition column.
+
+    Only that value's folder is listed, not the whole dataset; the partition
+    column is restored from the folder name with its declared type. A value
+    without a folder gives no rows.
+    """
+    (column,) = ds.partition_by
+    folder = f"{path.rstrip('/')}/{column}={value}"
+    schema = processed_schema(spark, ds)
+    try:
+        df = spark.read.schema(schema).option("basePath", path).parquet(folder)
+    except AnalysisException as err:
+        if getattr(err, "getCondition", lambda: None)() != "PATH_NOT_FOUND":
+            raise
+        df = spark.createDataFrame([], schema)
+    return df.select(*ds.processed_columns)
+
+
 def ingest(
     spark: SparkSession,
     ds: Dataset,
@@ -81,7 +102,9 @@ def ingest(
     """
     source = raw if raw is not None else read_raw(spark, ds, raw_path)
     parts = ds.partition_by if partition_by is None else tuple(partition_by)
-    write_parquet(processed_frame(ds, source, as_of, data_source), out_path, parts, table)
+    write_parquet(processed_frame(ds, source, as_of, data_source), out_path, parts, ds.cluster_by)
+    if table is not None:
+        register_parquet_table(spark, table, out_path, processed_schema(spark, ds))
     return read_processed(spark, ds, out_path)
 
 

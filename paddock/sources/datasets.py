@@ -8,7 +8,9 @@ the raw columns. Ids are 64-bit; other whole numbers are 32-bit.
 Processed columns are listed in output order. A plain string copies (and
 renames) a raw column; a callable builds a derived column. Every processed
 dataset also gains ``ingestion_date`` and ``data_source`` (see
-``paddock.functions.audit``).
+``paddock.functions.audit``). ``partition_by`` gives the folder-per-value
+layout; ``cluster_by`` is a row key used with it to split the rows evenly
+across write tasks.
 """
 
 from __future__ import annotations
@@ -33,6 +35,7 @@ class Dataset:
     read_options: dict[str, str] = field(default_factory=dict)
     columns: tuple[tuple[str, ColumnSource], ...] = ()
     partition_by: tuple[str, ...] = ()
+    cluster_by: tuple[str, ...] = ()
     description: str = ""
 
     @property
@@ -100,6 +103,7 @@ RACES = Dataset(
         ("race_timestamp", lambda: start_timestamp("date", "time")),
     ),
     partition_by=("race_year",),
+    cluster_by=("race_id",),
 )
 
 CONSTRUCTORS = Dataset(
@@ -164,6 +168,7 @@ RESULTS = Dataset(
         ("fastest_lap_speed", "fastestLapSpeed"),
     ),
     partition_by=("race_id",),
+    cluster_by=("result_id",),
 )
 
 PIT_STOPS = Dataset(

@@ -11,28 +11,25 @@ def write_parquet(
     df: DataFrame,
     path: str,
     partition_by: Sequence[str] = (),
-    table: str | None = None,
+    cluster_by: Sequence[str] = (),
 ) -> None:
     """Replace the Parquet dataset at ``path``, optionally one folder per partition value.
 
     Overwrite is static: folders of values the new data lacks are removed too, so
     a rerun (also after an interrupted run) leaves exactly one run's rows.
 
-    For a partitioned write the rows are first rebalanced on the partition
-    columns, so each value lands in few files, while adaptive execution splits a
-    value that holds a large share of the rows over several tasks instead of
-    sending it to one.
-
-    With ``table`` the dataset is also registered under that name as an external
-    table at ``path`` (partitions included), replacing any earlier definition.
+    A partitioned write first range-partitions the rows on the partition columns
+    followed by ``cluster_by`` (a row key) into ``spark.sql.shuffle.partitions``
+    tasks. Each task then holds a contiguous run of values, so most values land
+    in one file, the tasks are of even size, and a value holding a large share
+    of the rows is split over several tasks instead of one. (Range partitioning
+    samples its input once to choose the split points.)
     """
     parts = list(partition_by)
     if parts:
-        df = df.hint("rebalance", *parts)
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").format("parquet")
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        df = df.repartitionByRange(tasks, *parts, *cluster_by)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if parts:
         writer = writer.partitionBy(*parts)
-    if table is None:
-        writer.save(path)
-    else:
-        writer.option("path", path).saveAsTable(table)
+    writer.parquet(path)
