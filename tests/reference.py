@@ -1,0 +1,43 @@
+"""Run a job's reference SQL in DuckDB and compare rows with Spark's."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+from importlib import resources
+
+import duckdb
+
+RAW_TABLES = (
+    "circuits",
+    "races",
+    "constructors",
+    "drivers",
+    "results",
+    "pit_stops",
+    "lap_times",
+    "qualifying",
+)
+
+
+def reference_rows(folder, name: str) -> list[tuple]:
+    """Rows of ``paddock/jobs/<name>.sql`` over the raw tables in ``folder``."""
+    sql = (resources.files("paddock.jobs") / f"{name}.sql").read_text(encoding="utf-8")
+    con = duckdb.connect()
+    for table in RAW_TABLES:
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
+    return con.execute(sql).fetchall()
+
+
+def _value(v):
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 9)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    return v
+
+
+def normalised(rows) -> list[tuple]:
+    """Rows as comparable tuples, in a fixed order (floats rounded, timestamps naive)."""
+    out = [tuple(_value(v) for v in row) for row in rows]
+    return sorted(out, key=lambda r: tuple((v is None, str(type(v)), v) for v in r))
