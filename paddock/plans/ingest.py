@@ -93,19 +93,22 @@ def ingest(
     partition_by: Sequence[str] | None = None,
     table: str | None = None,
     raw: DataFrame | None = None,
-) -> DataFrame:
+    read_back: bool = True,
+) -> DataFrame | None:
     """Load one raw dataset into its processed Parquet dataset and return what was stored.
 
     ``partition_by`` overrides the dataset's partitioning (``()`` for none);
     ``table`` also registers the result under that name; ``raw`` supplies an
-    already-read raw DataFrame instead of reading ``raw_path``.
+    already-read raw DataFrame instead of reading ``raw_path``. With
+    ``read_back=False`` nothing is returned, which spares listing the stored
+    folders when the caller reads them another way.
     """
     source = raw if raw is not None else read_raw(spark, ds, raw_path)
     parts = ds.partition_by if partition_by is None else tuple(partition_by)
     write_parquet(processed_frame(ds, source, as_of, data_source), out_path, parts, ds.cluster_by)
     if table is not None:
         register_parquet_table(spark, table, out_path, processed_schema(spark, ds))
-    return read_processed(spark, ds, out_path)
+    return read_processed(spark, ds, out_path) if read_back else None
 
 
 def ingest_circuits(spark, raw_path, out_path, data_source="", as_of=None) -> DataFrame:

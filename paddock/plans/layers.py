@@ -20,7 +20,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.plans import catalog
-from paddock.plans.ingest import ingest, read_processed
+from paddock.plans.ingest import ingest
 from paddock.plans.presentation import calculated_race_results, race_results
 from paddock.settings import LAYER_DATABASES, PRESENTATION_DB, PROCESSED_DB, RAW_DB
 from paddock.sources.datasets import CIRCUITS, CONSTRUCTORS, DATASETS, DRIVERS, RACES, RESULTS
@@ -71,6 +71,7 @@ def refresh_processed_layer(
             as_of=load_time,
             partition_by=parts,
             table=f"{PROCESSED_DB}.{ds.name}",
+            read_back=False,
         )
     return _counts(spark, PROCESSED_DB, [ds.name for ds in DATASETS])
 
@@ -80,13 +81,15 @@ def refresh_presentation_layer(
 ) -> DataFrame:
     """Build and store race_results and calculated_race_results from the processed layer.
 
-    Reads the processed datasets stored under ``lake``; returns one row per table:
-    table_name and row_count.
+    Reads the f1_processed tables that refresh_processed_layer registered (the
+    session keeps each table's file listing, so the counts reuse it) and stores
+    the results under ``lake``; returns one row per table: table_name and
+    row_count.
     """
     created = created or datetime.now(timezone.utc)
 
     def processed(ds):
-        return read_processed(spark, ds, processed_path(lake, ds.name))
+        return spark.table(f"{PROCESSED_DB}.{ds.name}").select(*ds.processed_columns)
 
     results, races, circuits = processed(RESULTS), processed(RACES), processed(CIRCUITS)
     drivers, constructors = processed(DRIVERS), processed(CONSTRUCTORS)
