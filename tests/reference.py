@@ -20,9 +20,15 @@ RAW_TABLES = (
 )
 
 
-def reference_rows(folder, name: str) -> list[tuple]:
-    """Rows of ``paddock/jobs/<name>.sql`` over the raw tables in ``folder``."""
+def reference_rows(folder, name: str, replace: dict[str, str] | None = None) -> list[tuple]:
+    """Rows of ``paddock/jobs/<name>.sql`` over the raw tables in ``folder``.
+
+    ``replace`` swaps literal text in the SQL, to run it with another parameter value.
+    """
     sql = (resources.files("paddock.jobs") / f"{name}.sql").read_text(encoding="utf-8")
+    for old, new in (replace or {}).items():
+        assert old in sql
+        sql = sql.replace(old, new)
     con = duckdb.connect()
     for table in RAW_TABLES:
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
