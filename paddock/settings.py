@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -16,13 +17,21 @@ LAKE_CONF = "spark.paddock.lake"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The folder every executor can reach, as the session names it in spark.checkpoint.dir."""
+    """The folder every executor can reach, as the session names it in spark.checkpoint.dir.
+
+    A session that names none is accepted only in local mode, where one machine
+    runs everything: it gets a fresh temporary folder as its checkpoint folder.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="paddock-"))
+        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set: point it at a folder shared by all executors"
     )
