@@ -66,6 +66,11 @@ def driver_standings_ranked(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.driver_standings_ranked(RawSource(spark, source_dir).race_results())
 
 
+def constructor_standings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Team standings: total points, wins and place per season and team."""
+    return reports.constructor_standings(RawSource(spark, source_dir).race_results())
+
+
 # -- from calculated_race_results -------------------------------------------------------
 
 

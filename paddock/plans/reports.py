@@ -90,6 +90,16 @@ def driver_standings_ranked(race_results: DataFrame) -> DataFrame:
     return rank_desc(driver_standings(race_results), "total_points", ["race_year"], "rank")
 
 
+def constructor_standings(race_results: DataFrame) -> DataFrame:
+    """Team standings: total points and wins per season and team name, ranked within the season.
+
+    Teams are grouped by name, like drivers: teams of different eras sharing a
+    name merge within a season.
+    """
+    teams = race_results.groupBy("race_year", "team").agg(*standings_measures())
+    return rank_desc(teams, "total_points", ["race_year"], "rank")
+
+
 # -- calculated_race_results reports -----------------------------------------------------
 
 

@@ -168,3 +168,22 @@ def test_literal_view_is_empty_when_no_season_reaches_the_minimum(spark):
     assert rep.dominant_driver_seasons_ranked(calc, 50).count() == 0
     assert rep.top_drivers_by_season_literal(calc, 50, 10).count() == 0
     assert rep.dominant_driver_seasons_ranked(calc, 8).count() == 1
+
+
+def test_timing_summaries_count_repeated_rows_once(spark):
+    from paddock.plans import timing
+
+    # Lap 2 of driver 1 arrives twice, as an exact copy.
+    laps = spark.createDataFrame(
+        [(1, 1, 1, 91000), (1, 1, 2, 90000), (1, 1, 2, 90000), (1, 2, 1, 95000)],
+        "race_id bigint, driver_id bigint, lap int, milliseconds int",
+    )
+    got = {(r.race_id, r.driver_id): r for r in timing.lap_summary(laps).collect()}
+    assert (got[(1, 1)].laps, got[(1, 1)].best_lap_ms, got[(1, 1)].total_ms) == (2, 90000, 181000)
+    assert got[(1, 1)].mean_lap_ms == 90500.0
+    stops = spark.createDataFrame(
+        [(1, 1, "1", 22000), (1, 1, "1", 22000), (1, 1, "2", 65432)],
+        "race_id bigint, driver_id bigint, stop string, milliseconds int",
+    )
+    row = timing.pit_stop_summary(stops).first()
+    assert (row.stops, row.total_stop_ms, row.longest_stop_ms) == (2, 87432, 65432)
