@@ -5,18 +5,24 @@ hold a large share of the rows (one season, say), is planned by Spark as a
 window over a single partition. ``rank_desc`` computes the same numbers in a
 distributed way:
 
-1. Count rows per (key, value): one row per distinct value, a map-side combined
-   aggregation.
-2. Range-partition those counts by (key, value descending) and sort within each
-   partition. A key group may span several partitions; a hot key is spread over
-   as many as its size needs. The result is checkpointed to the shared folder,
-   so both uses below see exactly the same split (and it survives lost executors).
-3. Inside each partition, a running sum gives the rows of the same key with a
+1. The rows to rank are checkpointed to the shared folder once, so the plan that
+   produced them (joins, aggregations) runs once, and every later step reads the
+   same rows.
+2. Rows are counted per (key, value): one row per distinct value, combined
+   map-side, so many rows tied on one value (every driver on zero points) become
+   one row.
+3. Those counts are range-partitioned by (key, value descending) and sorted
+   within each partition. A key group may span several partitions; a hot key is
+   spread over as many as its size needs. This split is checkpointed too, so
+   both uses below see exactly the same partitions (and it survives lost
+   executors).
+4. Inside each partition, a running sum gives the rows of the same key with a
    larger value held by that partition.
-4. Per (partition, key) totals, summed over the earlier partitions of the same
+5. Per (partition, key) totals, summed over the earlier partitions of the same
    key, give the rows held before it. That table has at most one row per
    (partition, key) pair.
-5. rank = 1 + both counts, joined back on (key, value).
+6. rank = 1 + both counts, joined back to the rows on (key, value); adaptive
+   execution splits a hot (key, value) in that join.
 
 ``top_k_by_rank`` keeps the rows with rank <= k. Spark plans a rank filter as a
 per-partition group limit before the global window, so only about k rows per
@@ -48,12 +54,11 @@ def rank_desc(
 
     Same numbers as Spark's ``rank``: 1 plus the rows of the same partition key
     with a larger value; ties share a rank and the next rank is skipped. NULL
-    values rank last, NULL keys form their own group. ``order_col`` must be
-    deterministic (it is computed twice: once for the counts, once for the join).
+    values rank last, NULL keys form their own group.
     """
     keys = list(partition_cols)
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.checkpoint(eager=True)
 
     value_order = F.col(order_col).desc_nulls_last()
     ordering = [F.col(k).asc_nulls_first() for k in keys] + [value_order]

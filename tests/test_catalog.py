@@ -134,6 +134,12 @@ def test_table_as_select_replaces_contents(spark, tmp_path):
     managed = catalog.create_table_as_select(spark, "t_ctas.managed", spark.range(4))
     assert managed.count() == 4
     assert catalog.create_table_as_select(spark, "t_ctas.managed", spark.range(2)).count() == 2
+    before = spark.catalog.currentDatabase()
+    try:
+        catalog.use_database(spark, "t_ctas")
+        assert spark.sql("SELECT count(*) FROM numbers").first()[0] == 3
+    finally:
+        catalog.use_database(spark, before)
 
 
 def test_circuits_table_options_come_from_the_description(spark, tmp_path):
