@@ -34,6 +34,10 @@ from paddock.sources.readers import read_parquet, read_raw
 from paddock.sources.writers import write_parquet
 
 
+# Folder name Spark gives the rows whose partition value is NULL.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
 def _column(source) -> Column:
     return F.col(source) if isinstance(source, str) else source()
 
@@ -69,10 +73,11 @@ def read_partition(spark: SparkSession, ds: Dataset, path: str, value) -> DataFr
 
     Only that value's folder is listed, not the whole dataset; the partition
     column is restored from the folder name with its declared type. A value
-    without a folder gives no rows.
+    without a folder gives no rows; ``None`` reads the rows whose value is NULL.
     """
     (column,) = ds.partition_by
-    folder = f"{path.rstrip('/')}/{column}={value}"
+    name = NULL_PARTITION if value is None else value
+    folder = f"{path.rstrip('/')}/{column}={name}"
     schema = processed_schema(spark, ds)
     try:
         df = spark.read.schema(schema).option("basePath", path).parquet(folder)
@@ -111,44 +116,91 @@ def ingest(
     return read_processed(spark, ds, out_path) if read_back else None
 
 
-def ingest_circuits(spark, raw_path, out_path, data_source="", as_of=None) -> DataFrame:
+def ingest_circuits(
+    spark: SparkSession,
+    raw_path: str,
+    out_path: str,
+    data_source: str = "",
+    as_of: datetime | None = None,
+) -> DataFrame:
     """Circuits: drop url; rename id, ref and the three coordinates."""
     return ingest(spark, CIRCUITS, raw_path, out_path, data_source, as_of)
 
 
-def ingest_races(spark, raw_path, out_path, data_source="", as_of=None) -> DataFrame:
+def ingest_races(
+    spark: SparkSession,
+    raw_path: str,
+    out_path: str,
+    data_source: str = "",
+    as_of: datetime | None = None,
+) -> DataFrame:
     """Races: merge date and start time into race_timestamp; one folder per season."""
     return ingest(spark, RACES, raw_path, out_path, data_source, as_of)
 
 
-def ingest_constructors(spark, raw_path, out_path, data_source="", as_of=None) -> DataFrame:
+def ingest_constructors(
+    spark: SparkSession,
+    raw_path: str,
+    out_path: str,
+    data_source: str = "",
+    as_of: datetime | None = None,
+) -> DataFrame:
     """Constructors: drop url; rename id and ref. Teams sharing a name stay separate."""
     return ingest(spark, CONSTRUCTORS, raw_path, out_path, data_source, as_of)
 
 
-def ingest_drivers(spark, raw_path, out_path, data_source="", as_of=None) -> DataFrame:
+def ingest_drivers(
+    spark: SparkSession,
+    raw_path: str,
+    out_path: str,
+    data_source: str = "",
+    as_of: datetime | None = None,
+) -> DataFrame:
     """Drivers: flatten the name object to 'forename surname'; drop url."""
     return ingest(spark, DRIVERS, raw_path, out_path, data_source, as_of)
 
 
 def ingest_results(
-    spark, raw_path, out_path, data_source="", as_of=None, partitioned: bool = True
+    spark: SparkSession,
+    raw_path: str,
+    out_path: str,
+    data_source: str = "",
+    as_of: datetime | None = None,
+    partitioned: bool = True,
 ) -> DataFrame:
     """Results: snake-case names, statusId dropped; one folder per race unless ``partitioned=False``."""
     parts = None if partitioned else ()
     return ingest(spark, RESULTS, raw_path, out_path, data_source, as_of, partition_by=parts)
 
 
-def ingest_pit_stops(spark, raw_path, out_path, data_source="", as_of=None) -> DataFrame:
+def ingest_pit_stops(
+    spark: SparkSession,
+    raw_path: str,
+    out_path: str,
+    data_source: str = "",
+    as_of: datetime | None = None,
+) -> DataFrame:
     """Pit stops from multi-line JSON; stop and duration stay text."""
     return ingest(spark, PIT_STOPS, raw_path, out_path, data_source, as_of)
 
 
-def ingest_lap_times(spark, raw_path, out_path, data_source="", as_of=None) -> DataFrame:
+def ingest_lap_times(
+    spark: SparkSession,
+    raw_path: str,
+    out_path: str,
+    data_source: str = "",
+    as_of: datetime | None = None,
+) -> DataFrame:
     """Lap times from several headerless CSV files read as one table."""
     return ingest(spark, LAP_TIMES, raw_path, out_path, data_source, as_of)
 
 
-def ingest_qualifying(spark, raw_path, out_path, data_source="", as_of=None) -> DataFrame:
+def ingest_qualifying(
+    spark: SparkSession,
+    raw_path: str,
+    out_path: str,
+    data_source: str = "",
+    as_of: datetime | None = None,
+) -> DataFrame:
     """Qualifying from several multi-line JSON files; empty session times stay empty text."""
     return ingest(spark, QUALIFYING, raw_path, out_path, data_source, as_of)

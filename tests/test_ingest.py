@@ -157,6 +157,14 @@ def test_read_partition_reads_one_folder_and_unknown_values_give_no_rows(spark,
     assert ing.read_partition(spark, RACES, out_path, 1899).count() == 0
 
 
+def test_read_partition_of_null_values(spark, tmp_path):
+    rows = RACES_CSV + "7,,4,13,Grand Prix G,2020-09-06,13:10:00,http://x/7\n"
+    out_path = str(tmp_path / "out")
+    ing.ingest_races(spark, write(tmp_path / "raw/races.csv", rows), out_path)
+    nulls = ing.read_partition(spark, RACES, out_path, None).collect()
+    assert [(r.race_id, r.race_year) for r in nulls] == [(7, None)]
+
+
 def test_pit_stops_from_multiline_json_documents(spark, tmp_path):
     # Two pretty-printed JSON arrays in two files; one row is repeated on purpose.
     stop = {"raceId": 1, "driverId": 4, "stop": "1", "lap": 12, "time": "14:10:00",
