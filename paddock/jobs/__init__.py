@@ -7,7 +7,7 @@ so Catalyst pushes filters and column pruning down to the scans), and returns
 its result. Jobs that store tables write them under the lake root of
 ``paddock.settings.lake_root``.
 
-Reference SQL for a job, where its result can be stated exactly, sits beside the
+SQL stating a job's expected result, where it can be stated exactly, sits beside the
 job as ``<job>.sql`` (DuckDB dialect, over the raw tables as views named after
 the datasets).
 """

@@ -1,4 +1,4 @@
-"""Run a job's reference SQL in DuckDB and compare rows with Spark's."""
+"""Run a job's expected-result SQL in DuckDB and compare rows with Spark's."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ RAW_TABLES = (
 )
 
 
-def reference_rows(folder, name: str, replace: dict[str, str] | None = None) -> list[tuple]:
+def expected_rows(folder, name: str, replace: dict[str, str] | None = None) -> list[tuple]:
     """Rows of ``paddock/jobs/<name>.sql`` over the raw tables in ``folder``.
 
     ``replace`` swaps literal text in the SQL, to run it with another parameter value.
