@@ -24,9 +24,10 @@ distributed way:
 6. rank = 1 + both counts, joined back to the rows on (key, value); adaptive
    execution splits a hot (key, value) in that join.
 
-``top_k_by_rank`` keeps the rows with rank <= k. Spark plans a rank filter as a
-per-partition group limit before the global window, so only about k rows per
-partition (plus ties) reach the final task.
+``top_k_by_rank`` keeps the rows with rank <= k: it finds each group's k-th
+value from a per-partition-limited ``row_number`` window (at most k rows per
+partition move), keeps the rows at or above it, and ranks those with
+``rank_desc``, so even a huge tie at the boundary is never funnelled into one task.
 """
 
 from __future__ import annotations
@@ -42,6 +43,8 @@ _N = "_rank_rows"
 _PART = "_rank_part"
 _BEFORE = "_rank_before_in_part"
 _OFFSET = "_rank_before_part"
+_TOP = "_rank_row_number"
+_THRESHOLD = "_rank_threshold"
 
 
 def rank_desc(
@@ -107,9 +110,35 @@ def top_k_by_rank(
     rank_col: str = "rank",
     partition_cols: Sequence[str] = (),
 ) -> DataFrame:
-    """Rows whose rank by ``order_col`` (descending) is at most ``k``; ties at the boundary stay.
-
-    More than k rows come back when rows tie at rank k; ``limit(k)`` would cut them.
+    """Rows whose rank by ``order_col`` (descending) is at most ``k``, with that rank.
+
+    Ties at the boundary all stay, so more than k rows can come back; ``limit(k)``
+    would cut them. A row has rank <= k exactly when its value is at least the
+    k-th largest value of its group (counting repeats), or when the group has
+    fewer than k non-NULL values. That threshold comes from the first k rows of
+    each group by ``row_number``, which Spark limits per partition before the
+    final step, so at most k rows per partition and group move; the kept rows
+    are then ranked with ``rank_desc``, however many tie.
     """
-    window = Window.partitionBy(*partition_cols).orderBy(F.col(order_col).desc_nulls_last())
-    return df.withColumn(rank_col, F.rank().over(window)).filter(F.col(rank_col) <= F.lit(k))
+    keys = list(partition_cols)
+    first_k = Window.partitionBy(*keys).orderBy(F.col(order_col).desc_nulls_last())
+    top = df.withColumn(_TOP, F.row_number().over(first_k)).filter(F.col(_TOP) <= F.lit(k))
+    # NULL threshold: fewer than k non-NULL values, so every row of the group ranks <= k.
+    bounds = top.groupBy(*keys).agg(
+        F.when(F.count(order_col) < F.lit(k), F.lit(None))
+        .otherwise(F.min(order_col))
+        .alias(_THRESHOLD)
+    )
+    if keys:
+        rows, limits = df.alias("_rows"), bounds.alias("_limits")
+        joined = rows.join(limits, on=_same("_rows", "_limits", keys)).select(
+            "_rows.*", F.col(f"_limits.{_THRESHOLD}")
+        )
+        threshold = F.col(_THRESHOLD)
+    else:
+        joined = df
+        threshold = bounds.select(_THRESHOLD).scalar()
+    kept = joined.filter(threshold.isNull() | (F.col(order_col) >= threshold))
+    if keys:
+        kept = kept.drop(_THRESHOLD)
+    return rank_desc(kept, order_col, keys, rank_col)

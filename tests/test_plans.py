@@ -61,10 +61,28 @@ def test_rankings_never_send_all_groups_to_one_task(spark, data_root):
     assert "RangePartitioning" in plan or "Scan ExistingRDD" in plan
 
 
-def test_top_k_uses_a_per_partition_group_limit(spark, data_root):
+def test_top_k_never_sends_all_groups_to_one_task(spark, data_root):
     calc = RawSource(spark, str(data_root / "sf0.01")).calculated_race_results()
     plan = plan_text(rep.top_dominant_drivers(calc))
-    assert "WindowGroupLimit" in plan
+    blocks = [b.strip() for b in plan.split("\n\n")]
+    for block in blocks:
+        if block.startswith("(") and "Exchange" in block.split("\n")[0] and "SinglePartition" in block:
+            inputs = re.search(r"Input \[\d+\]: \[(.*)\]", block).group(1)
+            assert {c.strip().split("#")[0] for c in inputs.split(",")} <= {"_rank_part", "_rank_rows"}
+
+
+def test_row_number_limit_is_planned_per_partition(spark):
+    """The k-th value of top_k_by_rank comes from a row_number filter, limited per partition."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    df = spark.range(1000).select((F.col("id") % 7).alias("v"), (F.col("id") % 3).alias("g"))
+    whole = df.withColumn("n", F.row_number().over(Window.orderBy(F.desc("v")))).filter("n <= 10")
+    assert "TakeOrderedAndProject" in plan_text(whole)
+    per_group = df.withColumn(
+        "n", F.row_number().over(Window.partitionBy("g").orderBy(F.desc("v")))
+    ).filter("n <= 10")
+    assert "WindowGroupLimit" in plan_text(per_group)
 
 
 def test_distinct_count_plans_two_level_aggregation(spark, data_root):

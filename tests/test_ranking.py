@@ -79,3 +79,26 @@ def test_top_k_keeps_ties_at_the_boundary(spark):
     out = top_k_by_rank(df, "avg", 10, rank_col="driver_rank").collect()
     assert len(out) == 11
     assert sorted(r.driver_rank for r in out)[-2:] == [10, 10]
+
+
+@pytest.mark.parametrize("seed", [7, 8])
+def test_top_k_matches_a_rank_filter(spark, seed):
+    rows = make_rows(300, seed, hot_share=0.3)
+    df = spark.createDataFrame(rows, "id int, grp string, v double")
+    for keys, key_index in (((), None), (("grp",), 1)):
+        for k in (1, 3, 10, 500):
+            got = sorted(
+                (tuple(r) for r in top_k_by_rank(df, "v", k, "rk", keys).collect()), key=repr
+            )
+            want = [r for r in brute_force_rank(rows, key_index, 2) if r[-1] <= k]
+            assert got == sorted(want, key=repr), (keys, k)
+
+
+def test_top_k_with_a_huge_tie_keeps_every_tied_row(spark):
+    # A third of the rows share the best value: all of them rank first.
+    df = spark.range(3000).select(
+        "id", F.when(F.col("id") % 3 == 0, F.lit(999.0)).otherwise(F.col("id") / 10).alias("v")
+    )
+    out = top_k_by_rank(df, "v", 10, "rk")
+    assert out.filter("rk = 1").count() == 1000
+    assert out.count() == 1000
