@@ -147,3 +147,37 @@ def test_circuits_table_options_come_from_the_description(spark, tmp_path):
                 "5,x,X,Y,Z,1.0,2.0,3,u\n")
     table = catalog.external_table(spark, "default.t_circuits_raw", CIRCUITS, str(Path(raw).parent))
     assert table.first().circuitId == 5
+
+
+REFRESH_IN_NEW_PROCESS = """
+import json, sys
+from pyspark.sql import SparkSession
+from paddock.plans import layers
+spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
+         .config("spark.sql.shuffle.partitions", "4").getOrCreate())
+raw, lake = json.loads(sys.argv[1]), sys.argv[2]
+rows = sorted(map(tuple, layers.refresh_all_layers(spark, raw, lake).collect()))
+print("COUNTS=" + json.dumps(rows))
+"""
+
+
+def test_refresh_reruns_from_a_new_process(tmp_path):
+    import json
+    import os
+    import subprocess
+    import sys
+
+    raw = tiny_raw_layer(tmp_path / "raw")
+    lake = str(tmp_path / "lake")
+    repo = str(Path(__file__).resolve().parents[1])
+    env = dict(os.environ, PYTHONPATH=repo + os.pathsep + os.environ.get("PYTHONPATH", ""))
+    outputs = []
+    for _ in range(2):
+        done = subprocess.run(
+            [sys.executable, "-c", REFRESH_IN_NEW_PROCESS, json.dumps(raw), lake],
+            capture_output=True, text=True, env=env, timeout=600, check=True,
+        )
+        line = [x for x in done.stdout.splitlines() if x.startswith("COUNTS=")][0]
+        outputs.append(json.loads(line[len("COUNTS="):]))
+    assert outputs[0] == outputs[1]
+    assert len(outputs[0]) == 18
