@@ -20,7 +20,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.plans import catalog
-from paddock.plans.ingest import ingest
+from paddock.plans.ingest import ingest, read_processed
 from paddock.plans.presentation import calculated_race_results, race_results
 from paddock.settings import LAYER_DATABASES, PRESENTATION_DB, PROCESSED_DB, RAW_DB
 from paddock.sources.datasets import CIRCUITS, CONSTRUCTORS, DATASETS, DRIVERS, RACES, RESULTS
@@ -60,6 +60,7 @@ def refresh_processed_layer(
     """
     load_time = as_of or datetime.now(timezone.utc)
     catalog.create_database(spark, PROCESSED_DB, database_path(lake, PROCESSED_DB))
+
     for ds in DATASETS:
         parts = None if (ds is not RESULTS or partition_results) else ()
         ingest(
@@ -82,27 +83,28 @@ def refresh_presentation_layer(
     """Build and store race_results and calculated_race_results from the processed layer.
 
     Reads the f1_processed tables that refresh_processed_layer registered (the
-    session keeps each table's file listing, so the counts reuse it) and stores
-    the results under ``lake``; returns one row per table: table_name and
-    row_count.
+    session keeps each table's file listing, so the counts reuse it), or the
+    processed datasets under ``lake`` when this session has not registered them;
+    stores the results under ``lake`` and returns one row per table: table_name
+    and row_count.
     """
     created = created or datetime.now(timezone.utc)
 
     def processed(ds):
-        return spark.table(f"{PROCESSED_DB}.{ds.name}").select(*ds.processed_columns)
+        table = f"{PROCESSED_DB}.{ds.name}"
+        if spark.catalog.tableExists(table):
+            return spark.table(table).select(*ds.processed_columns)
+        return read_processed(spark, ds, processed_path(lake, ds.name))
 
     results, races, circuits = processed(RESULTS), processed(RACES), processed(CIRCUITS)
     drivers, constructors = processed(DRIVERS), processed(CONSTRUCTORS)
     catalog.create_database(spark, PRESENTATION_DB, database_path(lake, PRESENTATION_DB))
-    store_presentation(
-        spark, "race_results", race_results(results, races, circuits, drivers, constructors, created), lake
-    )
-    store_presentation(
-        spark,
-        "calculated_race_results",
-        calculated_race_results(results, drivers, constructors, races),
-        lake,
-    )
+    tables = {
+        "race_results": race_results(results, races, circuits, drivers, constructors, created),
+        "calculated_race_results": calculated_race_results(results, drivers, constructors, races),
+    }
+    for name, df in tables.items():
+        store_presentation(spark, name, df, lake)
     return _counts(spark, PRESENTATION_DB, PRESENTATION_TABLES)
 
 

@@ -181,3 +181,13 @@ def test_refresh_reruns_from_a_new_process(tmp_path):
         outputs.append(json.loads(line[len("COUNTS="):]))
     assert outputs[0] == outputs[1]
     assert len(outputs[0]) == 18
+
+
+def test_presentation_refresh_reads_stored_processed_data_when_tables_are_unknown(spark, tmp_path):
+    raw = tiny_raw_layer(tmp_path / "raw")
+    lake = str(tmp_path / "lake")
+    layers.refresh_processed_layer(spark, raw, lake)
+    for ds in DATASETS:
+        catalog.drop_table_if_exists(spark, f"f1_processed.{ds.name}")  # as in a new process
+    counts = {r.table_name: r.row_count for r in layers.refresh_presentation_layer(spark, lake).collect()}
+    assert counts == {"race_results": 2, "calculated_race_results": 2}
