@@ -227,3 +227,15 @@ def test_one_load_time_for_every_row_of_a_run(spark, tmp_path):
     stamps = {r.ingestion_date for r in out.collect()}
     assert len(stamps) == 1 and None not in stamps
     assert not os.path.exists(tmp_path / "out" / "_temporary")
+
+
+def test_unparseable_dates_and_numbers_become_null_and_the_row_stays(spark, tmp_path):
+    races = write(tmp_path / "r/races.csv", "raceId,year,round,circuitId,name,date,time,url\n"
+                  "1,2019,1,10,GP,2019-13-45,10:00:00,u\n2,2019,2,10,GP2,notadate,10:00:00,u\n")
+    rows = ing.processed_frame(RACES, read_raw(spark, RACES, races)).collect()
+    assert [(r.race_id, r.name, r.race_timestamp) for r in rows] == [(1, "GP", None), (2, "GP2", None)]
+    driver = {"driverId": 1, "driverRef": "a", "number": "x7", "dob": "1990-13-45",
+              "name": {"forename": "A", "surname": "B"}, "nationality": "N", "url": "u"}
+    drivers = write(tmp_path / "d/drivers.json", json.dumps(driver) + "\n")
+    row = ing.processed_frame(DRIVERS, read_raw(spark, DRIVERS, drivers)).first()
+    assert (row.number, row.dob, row.name, row.nationality) == (None, None, "A B", "N")
