@@ -17,3 +17,8 @@ def driver_lap_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def pit_stop_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per race and driver: number of stops, total and longest stop time (copies removed)."""
     return timing.pit_stop_summary(RawSource(spark, source_dir).processed(PIT_STOPS))
+
+
+def fastest_laps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each race's fastest lap(s): race, driver, lap and time, ties kept (copies removed)."""
+    return timing.fastest_laps(RawSource(spark, source_dir).processed(LAP_TIMES))

@@ -42,3 +42,16 @@ def pit_stop_summary(pit_stops: DataFrame) -> DataFrame:
         F.sum("milliseconds").alias("total_stop_ms"),
         F.max("milliseconds").alias("longest_stop_ms"),
     )
+
+
+def fastest_laps(lap_times: DataFrame) -> DataFrame:
+    """Each race's fastest lap: race, driver, lap and time; drivers tied on the best time all appear.
+
+    The best time per race is a map-side combined minimum (copies do not change
+    it), joined back to the laps on (race, time); copies of a fastest lap are
+    then removed from the few rows that remain, so the full lap table is
+    shuffled at most once.
+    """
+    best = lap_times.groupBy("race_id").agg(F.min("milliseconds").alias("milliseconds"))
+    fastest = lap_times.join(best, on=["race_id", "milliseconds"], how="inner")
+    return fastest.select("race_id", "driver_id", "lap", "milliseconds").dropDuplicates()

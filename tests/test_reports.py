@@ -187,3 +187,14 @@ def test_timing_summaries_count_repeated_rows_once(spark):
     )
     row = timing.pit_stop_summary(stops).first()
     assert (row.stops, row.total_stop_ms, row.longest_stop_ms) == (2, 87432, 65432)
+
+
+def test_fastest_laps_keep_ties_and_count_copies_once(spark):
+    from paddock.plans import timing
+
+    laps = spark.createDataFrame(
+        [(1, 1, 5, 80000), (1, 1, 5, 80000), (1, 2, 7, 80000), (1, 3, 2, 81000), (2, 1, 1, 90000)],
+        "race_id bigint, driver_id bigint, lap int, milliseconds int",
+    )
+    got = sorted(map(tuple, timing.fastest_laps(laps).collect()))
+    assert got == [(1, 1, 5, 80000), (1, 2, 7, 80000), (2, 1, 1, 90000)]
