@@ -20,7 +20,7 @@ def write(path: Path, text: str) -> str:
 
 
 def tiny_raw_layer(root: Path) -> dict[str, str]:
-    """One or two rows per dataset, in the delivered formats."""
+    """One or two made-up rows per dataset, in the delivered formats."""
     paths = {
         "circuits": write(root / "circuits/circuits.csv",
                           "circuitId,circuitRef,name,location,country,lat,lng,alt,url\n"

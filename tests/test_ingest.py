@@ -31,6 +31,7 @@ def write(path: Path, text: str) -> str:
     return str(path)
 
 
+# Made-up circuits for the test; some rows are deliberately malformed.
 CIRCUITS_CSV = """circuitRef,circuitId,name,location,country,lat,lng,alt,url
 1,ring,Ring Élan,Spa ,Belgium,50.4,5.9,401,http://x/1
 ,nokey,Keyless,Here,There,1.5,2.5,,http://x/2
@@ -55,6 +56,7 @@ def test_circuits_bind_by_position_and_keep_odd_rows(spark, tmp_path):
     assert {r.ingestion_date for r in rows.values()} == {AS_OF.replace(tzinfo=None)}
 
 
+# Made-up races for the test, with deliberately invalid start times.
 RACES_CSV = """raceId,year,round,circuitId,name,date,time,url
 1,2019,1,10,Grand Prix A,2019-03-17,05:10:00,http://x/1
 2,2019,2,10,Grand Prix B,2019-03-31,\\N,http://x/2
@@ -104,6 +106,7 @@ def test_rerun_with_fewer_seasons_removes_the_others(spark, tmp_path):
 
 
 def test_drivers_flatten_the_name_and_keep_nulls(spark, tmp_path):
+    # Made-up drivers for the test.
     lines = [
         {"driverId": 1, "driverRef": "a", "number": 44, "code": "AAA",
          "name": {"forename": "Ana", "surname": "de la Cruz "}, "dob": "1990-01-02",
@@ -120,6 +123,7 @@ def test_drivers_flatten_the_name_and_keep_nulls(spark, tmp_path):
 
 
 def test_results_keep_fractional_points_and_lower_case_laps(spark, tmp_path):
+    # Made-up results for the test; "many" is a deliberately invalid lap count.
     lines = [
         {"resultId": 7, "raceId": 3, "driverId": 1, "constructorId": 2, "grid": 1, "position": 1,
          "positionText": "1", "positionOrder": 1, "points": 0.5, "laps": 58, "statusId": "1"},
@@ -230,6 +234,7 @@ def test_one_load_time_for_every_row_of_a_run(spark, tmp_path):
 
 
 def test_unparseable_dates_and_numbers_become_null_and_the_row_stays(spark, tmp_path):
+    # Made-up rows for the test with deliberately invalid dates and numbers.
     races = write(tmp_path / "r/races.csv", "raceId,year,round,circuitId,name,date,time,url\n"
                   "1,2019,1,10,GP,2019-13-45,10:00:00,u\n2,2019,2,10,GP2,notadate,10:00:00,u\n")
     rows = ing.processed_frame(RACES, read_raw(spark, RACES, races)).collect()

@@ -22,6 +22,7 @@ RESULTS = (
 
 @pytest.fixture
 def tables(spark):
+    # Made-up circuits, races, drivers, teams and results for the test.
     circuits = spark.createDataFrame(
         [(1, "Ring", "Spa", "BE"), (2, "Oval", "Indy", "US"), (3, "Unused", "Nowhere", "XX")], CIRCUITS
     )
