@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paddock.jobs.source import RawSource
 from paddock.plans import timing
-from paddock.sources.datasets import LAP_TIMES, PIT_STOPS
+from paddock.sources.datasets import LAP_TIMES, PIT_STOPS, QUALIFYING, RESULTS
 
 
 def driver_lap_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -22,3 +22,9 @@ def pit_stop_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def fastest_laps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each race's fastest lap(s): race, driver, lap and time, ties kept (copies removed)."""
     return timing.fastest_laps(RawSource(spark, source_dir).processed(LAP_TIMES))
+
+
+def qualifying_vs_finish(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each result with its driver's best qualifying position in the race and places gained."""
+    src = RawSource(spark, source_dir)
+    return timing.qualifying_vs_finish(src.processed(QUALIFYING), src.processed(RESULTS))

@@ -55,3 +55,29 @@ def fastest_laps(lap_times: DataFrame) -> DataFrame:
     best = lap_times.groupBy("race_id").agg(F.min("milliseconds").alias("milliseconds"))
     fastest = lap_times.join(best, on=["race_id", "milliseconds"], how="inner")
     return fastest.select("race_id", "driver_id", "lap", "milliseconds").dropDuplicates()
+
+
+def qualifying_vs_finish(qualifying: DataFrame, results: DataFrame) -> DataFrame:
+    """Each result beside its driver's best qualifying position in that race, and places gained.
+
+    A driver's qualifying rows for a race are reduced to the best (lowest)
+    position first, map-side, so repeated rows change nothing and the join
+    adds no rows; results without a qualifying entry are left out.
+    places_gained = qualifying_position - finish_position (positive when the
+    driver finished ahead of where they qualified).
+    """
+    best = qualifying.groupBy("race_id", "driver_id").agg(
+        F.min("position").alias("qualifying_position")
+    )
+    finished = results.select(
+        "result_id", "race_id", "driver_id", "grid", F.col("position_order").alias("finish_position")
+    )
+    return finished.join(best, on=["race_id", "driver_id"], how="inner").select(
+        "result_id",
+        "race_id",
+        "driver_id",
+        "qualifying_position",
+        "grid",
+        "finish_position",
+        (F.col("qualifying_position") - F.col("finish_position")).alias("places_gained"),
+    )

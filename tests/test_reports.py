@@ -199,3 +199,19 @@ def test_fastest_laps_keep_ties_and_count_copies_once(spark):
     )
     got = sorted(map(tuple, timing.fastest_laps(laps).collect()))
     assert got == [(1, 1, 5, 80000), (1, 2, 7, 80000), (2, 1, 1, 90000)]
+
+
+def test_qualifying_vs_finish_uses_the_best_qualifying_row(spark):
+    from paddock.plans import timing
+
+    # Made-up qualifying rows: driver 1 appears twice in race 1 (a copy and a second session).
+    qualifying = spark.createDataFrame(
+        [(1, 1, 4), (1, 1, 4), (1, 1, 6), (1, 2, 1), (2, 9, 3)],
+        "race_id bigint, driver_id bigint, position int",
+    )
+    results = spark.createDataFrame(
+        [(10, 1, 1, 5, 1), (11, 1, 2, 1, 3), (12, 1, 3, 2, 2)],
+        "result_id bigint, race_id bigint, driver_id bigint, grid int, position_order int",
+    )
+    got = sorted(map(tuple, timing.qualifying_vs_finish(qualifying, results).collect()))
+    assert got == [(10, 1, 1, 4, 5, 1, 3), (11, 1, 2, 1, 1, 3, -2)]
