@@ -2,10 +2,14 @@
 
 Standings and season totals read ``race_results``; dominance reports read
 ``calculated_race_results``. Groups use names, not ids: namesakes merge, case
-and spaces distinguish names, and a NULL name forms its own group. Final sorts
-are global sorts (range-partitioned), and rankings use the skew-safe
-``rank_desc``; only top-k filters use Spark's own rank window, which limits
-each partition to its top rows before the final step.
+and spaces distinguish names, and a NULL name forms its own group. Rankings use
+the skew-safe ``rank_desc`` and ``top_k_by_rank``.
+
+Final sorts are global (range-partitioned) sorts on the measure, followed by
+the group keys as tie-breakers: equal measures may come in any order, and the
+tie-breakers make the order repeatable and let the range split spread many rows
+with one value (drivers on zero points) over several tasks, where equal sort
+keys alone would all land in one.
 """
 
 from __future__ import annotations
@@ -36,7 +40,13 @@ def race_classification(race_results: DataFrame, race_year: int, race_name: str)
     return (
         season_rows(race_results, race_year)
         .filter(F.col("race_name") == F.lit(race_name))
-        .orderBy(F.col("points").desc_nulls_last())
+        .orderBy(
+            F.col("points").desc_nulls_last(),
+            F.col("position").asc_nulls_last(),
+            "driver_name",
+            "team",
+            "race_date",
+        )
     )
 
 
@@ -103,8 +113,8 @@ def constructor_standings(race_results: DataFrame) -> DataFrame:
 # -- calculated_race_results reports -----------------------------------------------------
 
 
-def _by_average(df: DataFrame) -> DataFrame:
-    return df.orderBy(F.col("average_points").desc_nulls_last())
+def _by_average(df: DataFrame, *tie_breakers: str) -> DataFrame:
+    return df.orderBy(F.col("average_points").desc_nulls_last(), *tie_breakers)
 
 
 def dominant_drivers(
@@ -115,7 +125,7 @@ def dominant_drivers(
     A reversed range gives no rows.
     """
     rows = calculated.filter(F.col("race_year").between(first_year, last_year))
-    return _by_average(dominance(rows, ["driver_name"], min_races))
+    return _by_average(dominance(rows, ["driver_name"], min_races), "driver_name")
 
 
 def dominant_teams(
@@ -123,7 +133,7 @@ def dominant_teams(
 ) -> DataFrame:
     """Teams with at least ``min_races`` top-ten finishes in the seasons, by average score."""
     rows = calculated.filter(F.col("race_year").between(first_year, last_year))
-    return _by_average(dominance(rows, ["team_name"], min_races))
+    return _by_average(dominance(rows, ["team_name"], min_races), "team_name")
 
 
 def dominant_drivers_ranked(calculated: DataFrame, min_races: int = 50) -> DataFrame:
@@ -132,7 +142,7 @@ def dominant_drivers_ranked(calculated: DataFrame, min_races: int = 50) -> DataF
     driver_rank = 1 + drivers with a larger average; ties share a rank.
     """
     careers = dominance(calculated, ["driver_name"], min_races)
-    return _by_average(rank_desc(careers, "average_points", rank_col="driver_rank"))
+    return _by_average(rank_desc(careers, "average_points", rank_col="driver_rank"), "driver_name")
 
 
 def dominant_driver_seasons_ranked(calculated: DataFrame, min_races: int = 50) -> DataFrame:
@@ -143,14 +153,18 @@ def dominant_driver_seasons_ranked(calculated: DataFrame, min_races: int = 50) -
     seasons = dominance(calculated, ["race_year", "driver_name"], min_races)
     ranked = rank_desc(seasons, "average_points", rank_col="driver_rank")
     return _by_average(
-        ranked.select("driver_name", "total_races", "total_points", "average_points", "driver_rank")
+        ranked.select("driver_name", "total_races", "total_points", "average_points", "driver_rank"),
+        "driver_name",
+        "total_races",
     )
 
 
 def top_dominant_drivers(calculated: DataFrame, min_races: int = 50, k: int = 10) -> DataFrame:
     """The career ranking's rows with driver_rank <= k; ties at the boundary are all kept."""
     careers = dominance(calculated, ["driver_name"], min_races)
-    return _by_average(top_k_by_rank(careers, "average_points", k, rank_col="driver_rank"))
+    return _by_average(
+        top_k_by_rank(careers, "average_points", k, rank_col="driver_rank"), "driver_name"
+    )
 
 
 def top_season_driver_names(calculated: DataFrame, min_races: int = 50, k: int = 10) -> DataFrame:
@@ -166,7 +180,7 @@ def seasons_of_drivers(calculated: DataFrame, names: DataFrame) -> DataFrame:
     planned as a left semi join; a NULL name never matches).
     """
     chosen = calculated.join(names.select("driver_name"), on="driver_name", how="left_semi")
-    return _by_average(dominance(chosen, ["race_year", "driver_name"]))
+    return _by_average(dominance(chosen, ["race_year", "driver_name"]), "race_year", "driver_name")
 
 
 def top_drivers_by_season(calculated: DataFrame, min_races: int = 50, k: int = 10) -> DataFrame:

@@ -215,3 +215,12 @@ def test_qualifying_vs_finish_uses_the_best_qualifying_row(spark):
     )
     got = sorted(map(tuple, timing.qualifying_vs_finish(qualifying, results).collect()))
     assert got == [(10, 1, 1, 4, 5, 1, 3), (11, 1, 2, 1, 1, 3, -2)]
+
+
+def test_dominance_rows_come_by_average_then_name(spark):
+    # Made-up drivers for the test; b and c tie on the average.
+    rows = [(2005, "T", "c", 2, 1.0, 9)] * 2 + [(2005, "T", "b", 2, 1.0, 9)] * 2
+    rows += [(2005, "T", "a", 5, 1.0, 6)] * 2 + [(2005, "T", "d", 1, 1.0, 10)] * 2
+    calc = calculated_rows(spark, rows)
+    got = [(r.driver_name, r.average_points) for r in rep.dominant_drivers(calc, 2001, 2010, 1).collect()]
+    assert got == [("d", 10.0), ("b", 9.0), ("c", 9.0), ("a", 6.0)]
