@@ -91,6 +91,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     refresh.add_argument("--raw", action="append", default=[], metavar="NAME=PATH")
     refresh.add_argument("--lake", required=True)
     refresh.add_argument("--data-source", default="")
+    refresh.add_argument(
+        "--flat-results",
+        action="store_true",
+        help="store processed results without one folder per race",
+    )
     report = commands.add_parser("report", help="run a report over the presentation tables")
     report.add_argument("name", choices=sorted(REPORTS))
     report.add_argument("--lake", required=True)
@@ -101,7 +106,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     spark = spark or SparkSession.builder.appName("paddock").getOrCreate()
     if args.command == "refresh":
         result = layers.refresh_all_layers(
-            spark, raw_paths(args.raw_root, args.raw), args.lake, data_source=args.data_source
+            spark,
+            raw_paths(args.raw_root, args.raw),
+            args.lake,
+            data_source=args.data_source,
+            partition_results=not args.flat_results,
         )
         result.show(len(DELIVERED_LAYOUT) * 3, truncate=False)
         return result

@@ -122,14 +122,16 @@ def refresh_all_layers(
     lake: str,
     data_source: str = "",
     as_of: datetime | None = None,
+    partition_results: bool = True,
 ) -> DataFrame:
     """Register the raw tables, rebuild processed and presentation layers, count every table.
 
-    Returns 18 rows: database, table_name, row_count.
+    Returns 18 rows: database, table_name, row_count. ``partition_results=False``
+    stores processed results without the folder-per-race layout.
     """
     load_time = as_of or datetime.now(timezone.utc)
     catalog.register_raw_layer(spark, raw_paths, RAW_DB, database_path(lake, RAW_DB))
-    refresh_processed_layer(spark, raw_paths, lake, data_source, load_time)
+    refresh_processed_layer(spark, raw_paths, lake, data_source, load_time, partition_results)
     refresh_presentation_layer(spark, lake, load_time)
     tables = (
         [(RAW_DB, ds.name) for ds in DATASETS]

@@ -53,3 +53,11 @@ def test_raw_path_overrides():
     paths = cli.raw_paths("/feeds", ["pit_stops=/other/pit_stops"])
     assert paths["pit_stops"] == "/other/pit_stops"
     assert paths["lap_times"] == "/feeds/lap_times_split*.csv"
+
+
+def test_refresh_with_flat_results(spark, tmp_path):
+    delivered_layout(tmp_path / "raw")
+    lake = tmp_path / "lake"
+    cli.main(["refresh", "--raw-root", str(tmp_path / "raw"), "--lake", str(lake), "--flat-results"], spark)
+    assert not any(p.name.startswith("race_id=") for p in (lake / "processed" / "results").iterdir())
+    assert spark.table("f1_processed.results").count() == 1
