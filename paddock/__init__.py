@@ -16,6 +16,7 @@ Layout:
 - ``paddock.plans``: the ingestion job, catalog helpers, presentation tables,
   reports and the layer refreshes.
 - ``paddock.jobs``: runnable entry points of the form ``fn(spark, source_dir)``.
+- ``paddock.cli``: ``python -m paddock refresh|report`` for scheduled runs.
 """
 
 __version__ = "0.1.0"
