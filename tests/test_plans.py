@@ -90,3 +90,24 @@ def test_distinct_count_plans_two_level_aggregation(spark, data_root):
     plan = plan_text(rep.driver_points_in_season(rr, 2020))
     # Partial aggregation runs before each shuffle (map-side combine).
     assert plan.count("HashAggregate") >= 4
+
+
+def test_season_filter_prunes_stored_partitions(spark, tmp_path):
+    """On the stored layers, a season filter prunes race folders statically and result folders dynamically."""
+    from paddock.plans import layers, presentation
+    from tests.test_catalog import tiny_raw_layer
+
+    raw = tiny_raw_layer(tmp_path / "raw")
+    layers.refresh_processed_layer(spark, raw, str(tmp_path / "lake"))
+
+    def table(name):
+        return spark.table(f"f1_processed.{name}")
+
+    rr = presentation.race_results(
+        table("results"), table("races"), table("circuits"), table("drivers"), table("constructors")
+    )
+    df = rep.season_totals(rr, 2020)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "(race_year" in plan and "= 2020)" in plan
+    assert "dynamicpruning" in plan.lower()
