@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -102,3 +104,22 @@ def test_top_k_with_a_huge_tie_keeps_every_tied_row(spark):
     out = top_k_by_rank(df, "v", 10, "rk")
     assert out.filter("rk = 1").count() == 1000
     assert out.count() == 1000
+
+
+ROWS = st.lists(
+    st.tuples(
+        st.sampled_from(["a", "b", None]),
+        st.one_of(st.none(), st.sampled_from([0.0, 0.5, 1.0, 2.5]), st.floats(-5, 5, allow_nan=False)),
+    ),
+    max_size=40,
+)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=ROWS, parts=st.integers(1, 6), keyed=st.booleans())
+def test_rank_property(spark, rows, parts, keyed):
+    data = [(i, g, v) for i, (g, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "id int, grp string, v double").repartition(parts)
+    keys = ["grp"] if keyed else []
+    got = sorted((tuple(r) for r in rank_desc(df, "v", keys, "rk").collect()), key=repr)
+    assert got == brute_force_rank(data, 1 if keyed else None, 2)

@@ -224,3 +224,17 @@ def test_dominance_rows_come_by_average_then_name(spark):
     calc = calculated_rows(spark, rows)
     got = [(r.driver_name, r.average_points) for r in rep.dominant_drivers(calc, 2001, 2010, 1).collect()]
     assert got == [("d", 10.0), ("b", 9.0), ("c", 9.0), ("a", 6.0)]
+
+
+def test_numeric_profile_by_hand(spark):
+    from paddock.operators.measures import profile_numeric
+
+    df = spark.createDataFrame(
+        [(1, 2.0, None, 5), (2, 4.0, None, None), (3, None, None, None)],
+        "circuit_id bigint, latitude double, longitude double, altitude int",
+    )
+    got = {r.statistic: r for r in profile_numeric(df, ["circuit_id", "latitude", "longitude", "altitude"]).collect()}
+    assert [got[s].circuit_id for s in ("count", "mean", "stddev", "min", "max")] == [3.0, 2.0, 1.0, 1.0, 3.0]
+    assert (got["count"].latitude, got["mean"].latitude, got["max"].latitude) == (2.0, 3.0, 4.0)
+    assert (got["count"].longitude, got["mean"].longitude, got["stddev"].longitude) == (0.0, None, None)
+    assert (got["count"].altitude, got["stddev"].altitude, got["min"].altitude) == (1.0, None, 5.0)
