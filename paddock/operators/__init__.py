@@ -7,7 +7,7 @@ from paddock.operators.measures import (
     profile_numeric,
     standings_measures,
 )
-from paddock.operators.ranking import rank_desc, top_k_by_rank
+from paddock.operators.ranking import rank_desc, top_k_by_rank, within_top_k
 
 __all__ = [
     "dominance",
@@ -17,4 +17,5 @@ __all__ = [
     "rank_desc",
     "standings_measures",
     "top_k_by_rank",
+    "within_top_k",
 ]

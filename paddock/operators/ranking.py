@@ -24,9 +24,9 @@ distributed way:
 6. rank = 1 + both counts, joined back to the rows on (key, value); adaptive
    execution splits a hot (key, value) in that join.
 
-``top_k_by_rank`` keeps the rows with rank <= k: it finds each group's k-th
-value from a per-partition-limited ``row_number`` window (at most k rows per
-partition move), keeps the rows at or above it, and ranks those with
+``within_top_k`` keeps the rows with rank <= k: it finds each group's k-th value
+from a per-partition-limited ``row_number`` window (at most k rows per partition
+move) and keeps the rows at or above it. ``top_k_by_rank`` ranks those rows with
 ``rank_desc``, so even a huge tie at the boundary is never funnelled into one task.
 """
 
@@ -103,22 +103,19 @@ def _same(left: str, right: str, cols: Sequence[str]):
     return [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in cols]
 
 
-def top_k_by_rank(
+def within_top_k(
     df: DataFrame,
     order_col: str,
     k: int,
-    rank_col: str = "rank",
     partition_cols: Sequence[str] = (),
 ) -> DataFrame:
-    """Rows whose rank by ``order_col`` (descending) is at most ``k``, with that rank.
+    """The rows whose rank by ``order_col`` (descending) would be at most ``k``, unranked.
 
-    Ties at the boundary all stay, so more than k rows can come back; ``limit(k)``
-    would cut them. A row has rank <= k exactly when its value is at least the
-    k-th largest value of its group (counting repeats), or when the group has
-    fewer than k non-NULL values. That threshold comes from the first k rows of
-    each group by ``row_number``, which Spark limits per partition before the
-    final step, so at most k rows per partition and group move; the kept rows
-    are then ranked with ``rank_desc``, however many tie.
+    A row has rank <= k exactly when its value is at least the k-th largest value
+    of its group (counting repeats), or when the group has fewer than k non-NULL
+    values. That threshold comes from the first k rows of each group by
+    ``row_number``, which Spark limits per partition before the final step, so at
+    most k rows per partition and group move. Ties at the boundary all stay.
     """
     keys = list(partition_cols)
     first_k = Window.partitionBy(*keys).orderBy(F.col(order_col).desc_nulls_last())
@@ -129,16 +126,29 @@ def top_k_by_rank(
         .otherwise(F.min(order_col))
         .alias(_THRESHOLD)
     )
-    if keys:
-        rows, limits = df.alias("_rows"), bounds.alias("_limits")
-        joined = rows.join(limits, on=_same("_rows", "_limits", keys)).select(
-            "_rows.*", F.col(f"_limits.{_THRESHOLD}")
-        )
-        threshold = F.col(_THRESHOLD)
-    else:
-        joined = df
+    if not keys:
         threshold = bounds.select(_THRESHOLD).scalar()
-    kept = joined.filter(threshold.isNull() | (F.col(order_col) >= threshold))
-    if keys:
-        kept = kept.drop(_THRESHOLD)
-    return rank_desc(kept, order_col, keys, rank_col)
+        return df.filter(threshold.isNull() | (F.col(order_col) >= threshold))
+    rows, limits = df.alias("_rows"), bounds.alias("_limits")
+    threshold = F.col(f"_limits.{_THRESHOLD}")
+    joined = rows.join(limits, on=_same("_rows", "_limits", keys))
+    return joined.filter(threshold.isNull() | (F.col(f"_rows.{order_col}") >= threshold)).select(
+        "_rows.*"
+    )
+
+
+def top_k_by_rank(
+    df: DataFrame,
+    order_col: str,
+    k: int,
+    rank_col: str = "rank",
+    partition_cols: Sequence[str] = (),
+) -> DataFrame:
+    """Rows whose rank by ``order_col`` (descending) is at most ``k``, with that rank.
+
+    Ties at the boundary all stay, so more than k rows can come back; ``limit(k)``
+    would cut them. The rows are chosen by ``within_top_k`` and then ranked with
+    ``rank_desc``, however many tie.
+    """
+    kept = within_top_k(df, order_col, k, partition_cols)
+    return rank_desc(kept, order_col, partition_cols, rank_col)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.operators.measures import dominance, points_and_races, standings_measures
-from paddock.operators.ranking import rank_desc, top_k_by_rank
+from paddock.operators.ranking import rank_desc, top_k_by_rank, within_top_k
 
 
 # -- race_results reports ---------------------------------------------------------------
@@ -167,10 +167,16 @@ def top_dominant_drivers(calculated: DataFrame, min_races: int = 50, k: int = 10
     )
 
 
+def top_career_driver_names(calculated: DataFrame, min_races: int = 50, k: int = 10) -> DataFrame:
+    """Names of drivers whose career ranks <= k (ties at the boundary kept)."""
+    careers = dominance(calculated, ["driver_name"], min_races)
+    return within_top_k(careers, "average_points", k).select("driver_name")
+
+
 def top_season_driver_names(calculated: DataFrame, min_races: int = 50, k: int = 10) -> DataFrame:
     """Names of drivers with a qualifying season ranked <= k across all seasons."""
     seasons = dominance(calculated, ["race_year", "driver_name"], min_races)
-    return top_k_by_rank(seasons, "average_points", k, rank_col="driver_rank").select("driver_name")
+    return within_top_k(seasons, "average_points", k).select("driver_name")
 
 
 def seasons_of_drivers(calculated: DataFrame, names: DataFrame) -> DataFrame:
@@ -185,8 +191,7 @@ def seasons_of_drivers(calculated: DataFrame, names: DataFrame) -> DataFrame:
 
 def top_drivers_by_season(calculated: DataFrame, min_races: int = 50, k: int = 10) -> DataFrame:
     """Season-by-season dominance of the career top-k drivers, for charting."""
-    names = top_dominant_drivers(calculated, min_races, k).select("driver_name")
-    return seasons_of_drivers(calculated, names)
+    return seasons_of_drivers(calculated, top_career_driver_names(calculated, min_races, k))
 
 
 def top_drivers_by_season_literal(

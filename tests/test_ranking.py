@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from paddock.operators.ranking import rank_desc, top_k_by_rank
+from paddock.operators.ranking import rank_desc, top_k_by_rank, within_top_k
 
 
 def brute_force_rank(rows, key_index, value_index):
@@ -123,3 +123,13 @@ def test_rank_property(spark, rows, parts, keyed):
     keys = ["grp"] if keyed else []
     got = sorted((tuple(r) for r in rank_desc(df, "v", keys, "rk").collect()), key=repr)
     assert got == brute_force_rank(data, 1 if keyed else None, 2)
+
+
+def test_within_top_k_is_top_k_without_the_rank(spark):
+    rows = make_rows(200, 11, hot_share=0.3)
+    df = spark.createDataFrame(rows, "id int, grp string, v double")
+    for keys in ((), ("grp",)):
+        ranked = top_k_by_rank(df, "v", 5, "rk", keys).drop("rk")
+        kept = within_top_k(df, "v", 5, keys)
+        assert kept.columns == df.columns
+        assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, ranked.collect()))
