@@ -133,3 +133,14 @@ def test_within_top_k_is_top_k_without_the_rank(spark):
         kept = within_top_k(df, "v", 5, keys)
         assert kept.columns == df.columns
         assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, ranked.collect()))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=ROWS, k=st.integers(1, 8), keyed=st.booleans())
+def test_top_k_property(spark, rows, k, keyed):
+    data = [(i, g, v) for i, (g, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "id int, grp string, v double")
+    keys = ["grp"] if keyed else []
+    got = sorted((tuple(r) for r in top_k_by_rank(df, "v", k, "rk", keys).collect()), key=repr)
+    want = [r for r in brute_force_rank(data, 1 if keyed else None, 2) if r[-1] <= k]
+    assert got == sorted(want, key=repr)
