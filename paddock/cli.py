@@ -6,8 +6,9 @@
 ``refresh`` expects the delivered layout under ``--raw-root`` (override single
 datasets with ``--raw name=path``): circuits.csv, races.csv, constructors.json,
 drivers.json, results.json, pit_stops.json, lap_times_split*.csv and a
-qualifying folder. ``report`` reads f1_presentation tables registered under
-``--lake`` and prints the result (``--output`` writes it as Parquet instead).
+qualifying folder. ``report`` reads the presentation (or, for the pace reports,
+processed) tables stored under ``--lake`` and prints the result (``--output``
+writes it as Parquet instead).
 The Spark session comes from the environment (spark-submit or a local default).
 """
 
@@ -18,8 +19,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.plans import catalog, layers, reports
-from paddock.settings import PRESENTATION_DB
+from paddock.plans import catalog, layers, reports, timing
+from paddock.plans.ingest import read_processed
+from paddock.settings import PRESENTATION_DB, PROCESSED_DB
+from paddock.sources.datasets import dataset
 
 # Where each dataset sits under a raw root, as the feeds deliver them.
 DELIVERED_LAYOUT = {
@@ -33,7 +36,8 @@ DELIVERED_LAYOUT = {
     "qualifying": "qualifying",
 }
 
-# Reports over calculated_race_results and race_results, by name.
+# Reports by name, with the table each one reads (presentation tables by name,
+# processed datasets as "processed:<dataset>").
 REPORTS = {
     "dominant_drivers": ("calculated_race_results", reports.dominant_drivers),
     "dominant_teams": ("calculated_race_results", reports.dominant_teams),
@@ -49,6 +53,9 @@ REPORTS = {
     "constructor_standings": ("race_results", reports.constructor_standings),
     "race_classification": ("race_results", reports.race_classification),
     "season_totals": ("race_results", reports.season_totals),
+    "driver_lap_summary": ("processed:lap_times", timing.lap_summary),
+    "pit_stop_summary": ("processed:pit_stops", timing.pit_stop_summary),
+    "fastest_laps": ("processed:lap_times", timing.fastest_laps),
 }
 
 
@@ -71,6 +78,17 @@ def _params(items: Sequence[str]) -> dict[str, object]:
     return out
 
 
+def report_input(spark: SparkSession, lake: str, name: str) -> DataFrame:
+    """The table a report reads: a presentation table, or ``processed:<dataset>``."""
+    if name.startswith("processed:"):
+        ds = dataset(name.split(":", 1)[1])
+        table = f"{PROCESSED_DB}.{ds.name}"
+        if spark.catalog.tableExists(table):
+            return spark.table(table).select(*ds.processed_columns)
+        return read_processed(spark, ds, layers.processed_path(lake, ds.name))
+    return presentation_table(spark, lake, name)
+
+
 def presentation_table(spark: SparkSession, lake: str, name: str) -> DataFrame:
     """A presentation table, registering it from ``lake`` when this session does not know it."""
     table = f"{PRESENTATION_DB}.{name}"
@@ -115,7 +133,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         result.show(len(DELIVERED_LAYOUT) * 3, truncate=False)
         return result
     table, build = REPORTS[args.name]
-    result = build(presentation_table(spark, args.lake, table), **_params(args.param))
+    result = build(report_input(spark, args.lake, table), **_params(args.param))
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

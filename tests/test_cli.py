@@ -47,6 +47,8 @@ def test_refresh_then_report(spark, tmp_path):
         ["report", "dominant_drivers", "--lake", lake, "--param", "min_races=1"], spark
     ).collect()
     assert [(r.driver_name, r.total_races, r.total_points) for r in out] == [("Ann Lee", 1, 10)]
+    laps = cli.main(["report", "fastest_laps", "--lake", lake], spark).collect()
+    assert [(r.race_id, r.driver_id, r.milliseconds) for r in laps] == [(10, 1, 91000)]
 
 
 def test_raw_path_overrides():
