@@ -10,7 +10,8 @@ renames) a raw column; a callable builds a derived column. Every processed
 dataset also gains ``ingestion_date`` and ``data_source`` (see
 ``paddock.functions.audit``). ``partition_by`` gives the folder-per-value
 layout; ``cluster_by`` is a row key used with it to split the rows evenly
-across write tasks.
+across write tasks. CSV feeds are read as standard CSV: a quote inside a quoted
+field is written twice, and a backslash is ordinary text.
 """
 
 from __future__ import annotations
@@ -72,7 +73,7 @@ CIRCUITS = Dataset(
         "lat DOUBLE, lng DOUBLE, alt INT, url STRING"
     ),
     raw_format="csv",
-    read_options={"header": "true"},
+    read_options={"header": "true", "escape": '"'},
     columns=(
         ("circuit_id", "circuitId"),
         ("circuit_ref", "circuitRef"),
@@ -93,7 +94,7 @@ RACES = Dataset(
         "time STRING, url STRING"
     ),
     raw_format="csv",
-    read_options={"header": "true"},
+    read_options={"header": "true", "escape": '"'},
     columns=(
         ("race_id", "raceId"),
         ("race_year", "year"),
@@ -198,7 +199,7 @@ LAP_TIMES = Dataset(
         "raceId BIGINT, driverId BIGINT, lap INT, position INT, time STRING, milliseconds INT"
     ),
     raw_format="csv",
-    read_options={"header": "false"},
+    read_options={"header": "false", "escape": '"'},
     columns=(
         ("race_id", "raceId"),
         ("driver_id", "driverId"),

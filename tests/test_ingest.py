@@ -244,3 +244,21 @@ def test_unparseable_dates_and_numbers_become_null_and_the_row_stays(spark, tmp_
     drivers = write(tmp_path / "d/drivers.json", json.dumps(driver) + "\n")
     row = ing.processed_frame(DRIVERS, read_raw(spark, DRIVERS, drivers)).first()
     assert (row.number, row.dob, row.name, row.nationality) == (None, None, "A B", "N")
+
+
+
+def test_standard_csv_quoting_is_read_exactly(spark, tmp_path):
+    import csv
+
+    # Made-up circuits for the test, written by Python's standard CSV writer.
+    path = tmp_path / "raw" / "circuits.csv"
+    path.parent.mkdir(parents=True)
+    with open(path, "w", newline="", encoding="utf-8") as f:
+        out = csv.writer(f)
+        out.writerow(["circuitId", "circuitRef", "name", "location", "country", "lat", "lng", "alt", "url"])
+        out.writerow([1, "ring", 'Circuit "Le Mans"', "Le Mans, Sarthe", "FR", 47.9, 0.2, 55, "u"])
+        out.writerow([2, "back", "C:\\path\\N", " lead", "trail ", 1.0, 2.0, "", "u"])
+    rows = {r.circuitId: r for r in read_raw(spark, CIRCUITS, str(path)).collect()}
+    assert rows[1].name == 'Circuit "Le Mans"' and rows[1].location == "Le Mans, Sarthe"
+    assert rows[2].name == "C:\\path\\N" and rows[2].location == " lead" and rows[2].country == "trail "
+    assert rows[2].alt is None
