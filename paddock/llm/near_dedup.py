@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.components import components
+from paddock.llm.hashing import mixed, window_hashes, word_hashes
 from paddock.llm.tables import kept
 
 WORDS = 5
@@ -43,13 +44,6 @@ _SKETCH = pa.schema(
 _SKETCH_DDL = "doc_id long, n_shingles long, digest binary, bands array<long>"
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
-    """A bijection of 64-bit numbers that leaves no trace of their order."""
-    for _ in range(2):
-        x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return x ^ (x >> np.uint64(32))
-
-
 def shingles(text: str, words: int) -> np.ndarray:
     """The distinct 64-bit shingle hashes of ``text``, sorted.
 
@@ -59,13 +53,7 @@ def shingles(text: str, words: int) -> np.ndarray:
     tokens = text.encode("utf-8").lower().split()
     if not tokens:
         return np.empty(0, dtype=np.uint64)
-    hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, tokens), np.uint64, len(tokens))
-    size = min(words, len(tokens))
-    count = len(tokens) - size + 1
-    joined = np.full(count, size, dtype=np.uint64)
-    for at in range(size):
-        joined = _mixed(joined + hashed[at : at + count])
-    return np.unique(joined)
+    return np.unique(window_hashes(word_hashes(tokens), min(words, len(tokens))))
 
 
 def _multipliers(bands: int) -> np.ndarray:
@@ -83,7 +71,7 @@ def signature_bands(sets: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
     values = np.concatenate([np.min(low, axis=0), np.max(high, axis=0)]).reshape(-1, ROWS)
     keys = np.zeros(len(values), dtype=np.uint64)
     for column in values.T:
-        keys = _mixed(keys + column)
+        keys = mixed(keys + column)
     return keys
 
 

@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import bpe, exact_dedup, licences, mixing, near_dedup
+from paddock.llm import (
+    bpe,
+    exact_dedup,
+    html_text,
+    licences,
+    mixing,
+    near_dedup,
+    quality_model,
+    quality_rules,
+    toxicity,
+)
 from paddock.llm.tables import new_folder, read_table
 from paddock.llm.token_files import read_token_files, write_token_files
 
@@ -53,3 +63,27 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of near copies: three-word shingles, 85 % alike."""
     return near_dedup.near_copies(read_table(spark, folder, "documents"), words=3, percent=85)
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its quality measures and the verdict of the quality rules."""
+    return quality_rules.judge(read_table(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its probability of being junk, learned without labels."""
+    return quality_model.score(read_table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its toxicity score; a quarter of all ids is held out from learning."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    lexicon = toxicity.learn(docs, read_table(spark, folder, "labels").where(~held_out))
+    return toxicity.score(docs, lexicon).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = html_text.extract(read_table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
