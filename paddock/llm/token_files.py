@@ -5,7 +5,7 @@ A set of token files is a folder with two Parquet tables:
 * ``code``: each id that occurs with its ``count`` and code ``length``; canonical codes follow
   from the lengths.
 * ``blocks``: whole documents packed into blocks of about ``BLOCK`` ids. A block has its place
-  (``shard``, ``block``), its documents (``doc_ids``, ``n_tokens``), the coded ``payload`` and
+  (``shard``, and ``first``: the ids before it in that shard), its documents (``doc_ids``, ``n_tokens``), the coded ``payload`` and
   the bit offsets (``checkpoints``) from which decoding can begin.
 
 Spark's writer commits both, so a lost executor leaves no half-written file, and any store that
@@ -31,13 +31,13 @@ END_ID = 0
 BLOCK = 65_536
 
 # Texts that one call of the tokenizer takes, and chunks whose ids a Python worker remembers.
-TEXTS = 200
-MAX_CHUNKS = 500_000
+TEXTS = 500
+MAX_CHUNKS = 1_000_000
 
 _BLOCKS = pa.schema(
     [
         ("shard", pa.int32()),
-        ("block", pa.int64()),
+        ("first", pa.int64()),
         ("doc_ids", pa.list_(pa.int64())),
         ("n_tokens", pa.list_(pa.int64())),
         ("checkpoints", pa.list_(pa.int64())),
@@ -45,7 +45,7 @@ _BLOCKS = pa.schema(
     ]
 )
 _BLOCKS_DDL = (
-    "shard int, block long, doc_ids array<long>, n_tokens array<long>, "
+    "shard int, first long, doc_ids array<long>, n_tokens array<long>, "
     "checkpoints array<long>, payload binary"
 )
 
@@ -60,6 +60,10 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.known: dict[str, bytes] = {}
+        # Byte-level tokenizers write a space in a token as this letter.
+        vocabulary = self.tokenizer.get_vocab()
+        self.spaced = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.spaced[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
@@ -68,13 +72,33 @@ class Encoder:
         heads = [chunks[0] if chunks else text for text, chunks in zip(texts, cut, strict=True)]
         if len(self.known) > MAX_CHUNKS:
             self.known.clear()
-        new = list({chunk for chunks in cut for chunk in chunks[1:]} - self.known.keys())
-        self.known.update(zip(new, self._run([" " + chunk for chunk in new]), strict=True))
+        self._learn({chunk for chunks in cut for chunk in chunks[1:]} - self.known.keys())
         return [
             head + b"".join(map(self.known.__getitem__, chunks[1:]))
             for head, chunks in zip(self._run(heads), cut, strict=True)
         ]
 
+    def _learn(self, chunks: set[str]) -> None:
+        """Encode new chunks, each with its space, as one text.
+
+        Only the first token of a chunk begins with a space, which tells the chunks apart again.
+        A chunk that ends in white space would run into the next space and is encoded alone.
+        """
+        alone = [chunk for chunk in chunks if not chunk or chunk[-1].isspace()]
+        self.known.update(zip(alone, self._run([" " + chunk for chunk in alone]), strict=True))
+        joined = list(chunks.difference(alone))
+        if not joined:
+            return
+        ids = np.array(self.tokenizer.encode(" " + " ".join(joined), add_special_tokens=False).ids, dtype="<u4")
+        first = np.flatnonzero(self.spaced[ids])
+        if len(first) != len(joined):
+            raise ValueError("the tokenizer does not begin a new piece at every single space")
+        packed, ends = ids.tobytes(), [*(4 * first[1:]).tolist(), 4 * len(ids)]
+        begin = 0
+        for chunk, end in zip(joined, ends, strict=True):
+            self.known[chunk] = packed[begin:end]
+            begin = end
+
     def _run(self, texts: list[str]) -> list[bytes]:
         coded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(one.ids, dtype="<u4").tobytes() for one in coded]
@@ -111,13 +135,13 @@ def _count_ids(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _write_blocks(symbols: np.ndarray, lengths: np.ndarray, max_bits: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code, block, shard = Code(symbols, lengths, max_bits), 0, 0
+        code, first, shard = Code(symbols, lengths, max_bits), 0, 0
         docs: list[int | None] = []
         parts: list[np.ndarray] = []
 
         def packed() -> pa.RecordBatch:
             payload, checkpoints = code.encode(np.concatenate(parts))
-            row = [shard, block, docs, [len(p) for p in parts], checkpoints.tolist(), payload]
+            row = [shard, first, docs, [len(p) for p in parts], checkpoints.tolist(), payload]
             return pa.RecordBatch.from_arrays(
                 [pa.array([x], f.type) for x, f in zip(row, _BLOCKS, strict=True)], schema=_BLOCKS
             )
@@ -131,7 +155,7 @@ def _write_blocks(symbols: np.ndarray, lengths: np.ndarray, max_bits: int):
                 size += len(parts[-1])
                 if size >= BLOCK:
                     yield packed()
-                    docs, parts, size, block = [], [], 0, block + 1
+                    first, docs, parts, size = first + size, [], [], 0
         if parts:
             yield packed()
 
@@ -202,22 +226,15 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     code = spark.read.parquet(f"{folder}/code").select("id", "length").toPandas()
     blocks = spark.read.parquet(f"{folder}/blocks")
     size = F.aggregate("n_tokens", F.lit(0).cast("long"), lambda total, n: total + n)
-    # One slim row per block; a shard holds a bounded part of the corpus, so its blocks are few.
-    before = Window.partitionBy("shard").orderBy("block")
+    # One row for each task that wrote blocks.
     shards = blocks.groupBy("shard").agg(F.sum(size).alias("size"))
     starts = shards.select(
-        "shard", (F.sum("size").over(Window.orderBy("shard")) - F.col("size")).alias("shard_start")
-    )
-    places = (
-        blocks.select("shard", "block", size.alias("size"))
-        .withColumn("in_shard", F.sum("size").over(before) - F.col("size"))
-        .join(starts, "shard")
-        .select("shard", "block", (F.col("in_shard") + F.col("shard_start")).alias("start"))
+        "shard", (F.sum("size").over(Window.partitionBy(F.lit(0)).orderBy("shard")) - F.col("size")).alias("before")
     )
     symbols, lengths = code["id"].to_numpy(np.int64), code["length"].to_numpy(np.int64)
     bits = max(MAX_BITS, int(max(len(symbols), 1)).bit_length())
     return (
-        blocks.join(places, ["shard", "block"])
-        .select("start", "doc_ids", "n_tokens", "checkpoints", "payload")
+        blocks.join(F.broadcast(starts), "shard")
+        .select((F.col("before") + F.col("first")).alias("start"), "doc_ids", "n_tokens", "checkpoints", "payload")
         .mapInArrow(_read_blocks(symbols, lengths, bits), "doc_id long, start long, ids binary")
     )
