@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
 import os
+import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -30,8 +32,8 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Bounds of what one Python worker remembers: transducer states, and chunks with their ids.
-MAX_STATES = 200_000
-MAX_CHUNKS = 500_000
+MAX_STATES = 100_000
+MAX_CHUNKS = 400_000
 
 
 def rank_file() -> str:
@@ -53,7 +55,7 @@ class Transducer:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.begun = {token[:n] for token in ranks for n in range(1, len(token))}
         self.max_states = max_states
-        self.neighbours: dict[tuple[int, int], bool] = {}
+        self.neighbours: dict[int, bool] = {}
         self.edges: dict[tuple[int, int], list[tuple[bytes, int, int]]] = {}
         self._reset()
 
@@ -84,14 +86,17 @@ class Transducer:
         return ids + next(list(waiting) for waiting, _, begun in state[0] if not begun)
 
     def _step(self, paths: tuple, byte: bytes) -> tuple[tuple, tuple[int, ...]]:
-        onward = []
+        # One open path at most ends a token here; the longest token is the likeliest.
+        onward, ended = [], None
         for waiting, last, begun in paths:
             token = begun + byte
+            if ended is None:
+                rank = self.ranks.get(token)
+                if rank is not None and (last is None or self._stay_apart(last, rank)):
+                    ended = (waiting + (rank,), rank, b"")
             if token in self.begun:
                 onward.append((waiting, last, token))
-            rank = self.ranks.get(token)
-            if rank is not None and (last is None or self._stay_apart(last, rank)):
-                onward.append((waiting + (rank,), rank, b""))
+        onward.append(ended)
         if not all(waiting for waiting, _, _ in onward):
             return self._state(tuple(onward)), ()
         written = os.path.commonprefix([waiting for waiting, _, _ in onward])
@@ -104,10 +109,10 @@ class Transducer:
         While merges build both tokens, the parts on either side of the border change. The
         border goes if two parts that meet there would merge before either is used up.
         """
-        pair = (left, right)
+        pair = left << 32 | right
         apart = self.neighbours.get(pair)
         if apart is None:
-            if len(self.neighbours) > 10 * self.max_states:
+            if len(self.neighbours) > 4 * self.max_states:
                 self.neighbours.clear()
             apart = self.neighbours[pair] = not any(
                 self.ranks.get(a + b, used_a) < used_a and self.ranks[a + b] <= used_b
@@ -159,6 +164,7 @@ class Codec(dict):
         super().__init__()
         self.transducer = Transducer(read_ranks(path))
         self.pieces = regex.compile(PATTERN)
+        self.older: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
@@ -168,15 +174,19 @@ class Codec(dict):
         return self._encode(chunks[0]) + b"".join(map(self.__getitem__, chunks[1:]))
 
     def __missing__(self, chunk: str) -> bytes:
-        if len(self) >= MAX_CHUNKS:
+        if len(self) >= MAX_CHUNKS:  # keep this many older ones too, so that frequent chunks stay
+            self.older = dict(self)
             self.clear()
-        packed = self[chunk] = self._encode(" " + chunk)
+        packed = self[chunk] = self.older.pop(chunk, None) or self._encode(" " + chunk)
         return packed
 
     def _encode(self, text: str) -> bytes:
         encode = self.transducer.encode
-        ids = [i for piece in self.pieces.findall(text) for i in encode(piece.encode("utf-8"))]
-        return np.array(ids, dtype="<u4").tobytes()
+        if text[1:].isalpha() and text[0] == " ":  # one piece, the usual case
+            ids = encode(text.encode("utf-8"))
+        else:
+            ids = [i for piece in self.pieces.findall(text) for i in encode(piece.encode("utf-8"))]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def decode(self, packed: bytes, step: int = 65_536) -> str:
         """The text of packed ids, read ``step`` ids at a time.
@@ -194,6 +204,7 @@ class Codec(dict):
 @lru_cache(maxsize=1)
 def codec(path: str) -> Codec:
     """The codec of a rank file, built once in each Python worker."""
+    gc.set_threshold(200_000, 20, 100)  # its many states live long; looking for garbage among them is slow
     return Codec(path)
 
 

@@ -31,7 +31,7 @@ ACCURACY = (0.6, 0.99)
 
 # Hashed features, and word shapes a Python worker remembers.
 SIZE = 1 << 12
-MAX_WORDS = 500_000
+MAX_WORDS = 200_000
 
 # The linear model learns from about this many documents; votes are counted on all of them.
 TRAINING_DOCS = 10_000

@@ -53,7 +53,8 @@ _BLOCKS_DDL = (
 class Encoder:
     """A byte-level BPE tokenizer that encodes each distinct chunk of text once."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, packing: str):
+        self.packing = packing
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         from tokenizers import Tokenizer
 
@@ -66,7 +67,7 @@ class Encoder:
         self.spaced[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
+        """Ids of each text, packed."""
         cut = [space_chunks(text) or [] for text in texts]
         # What is not cut at its spaces, and the first chunk of all others, is encoded as it is.
         heads = [chunks[0] if chunks else text for text, chunks in zip(texts, cut, strict=True)]
@@ -89,11 +90,12 @@ class Encoder:
         joined = list(chunks.difference(alone))
         if not joined:
             return
-        ids = np.array(self.tokenizer.encode(" " + " ".join(joined), add_special_tokens=False).ids, dtype="<u4")
+        coded = self.tokenizer.encode_batch_fast([" " + " ".join(joined)], add_special_tokens=False)[0]
+        ids = np.array(coded.ids, dtype=self.packing)
         first = np.flatnonzero(self.spaced[ids])
         if len(first) != len(joined):
             raise ValueError("the tokenizer does not begin a new piece at every single space")
-        packed, ends = ids.tobytes(), [*(4 * first[1:]).tolist(), 4 * len(ids)]
+        packed, ends = ids.tobytes(), [*(ids.itemsize * first[1:]).tolist(), ids.nbytes]
         begin = 0
         for chunk, end in zip(joined, ends, strict=True):
             self.known[chunk] = packed[begin:end]
@@ -101,39 +103,49 @@ class Encoder:
 
     def _run(self, texts: list[str]) -> list[bytes]:
         coded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(one.ids, dtype="<u4").tobytes() for one in coded]
+        return [np.array(one.ids, dtype=self.packing).tobytes() for one in coded]
 
 
 @lru_cache(maxsize=1)
-def _encoder(path: str) -> Encoder:
-    return Encoder(path)
+def _encoder(path: str, packing: str) -> Encoder:
+    return Encoder(path, packing)
 
 
-def _encode_texts(path: str, end_id: int):
+def _packing(path: str) -> str:
+    """The shortest unsigned integers that hold every id of a tokenizer file."""
+    from tokenizers import Tokenizer
+
+    return "<u2" if Tokenizer.from_file(path).get_vocab_size() <= 1 << 16 else "<u4"
+
+
+def _encode_texts(path: str, packing: str, end_id: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = np.array([end_id], dtype="<u4").tobytes()
+        end = np.array([end_id], dtype=packing).tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS):
                 part = batch.slice(at, TEXTS)
                 texts = [text or "" for text in part.column("text").to_pylist()]
-                ids = [one + end for one in _encoder(path).encode(texts)]
+                ids = [one + end for one in _encoder(path, packing).encode(texts)]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return run
 
 
-def _count_ids(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(0, dtype=np.int64)
-    for batch in batches:
-        for packed in batch.column("ids"):
-            more = np.bincount(np.frombuffer(packed.as_buffer(), dtype="<u4"), minlength=len(counts))
-            more[: len(counts)] += counts
-            counts = more
-    ids = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(counts[ids])], ["id", "count"])
+def _count_ids(packing: str):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(0, dtype=np.int64)
+        for batch in batches:
+            for packed in batch.column("ids"):
+                more = np.bincount(np.frombuffer(packed.as_buffer(), dtype=packing), minlength=len(counts))
+                more[: len(counts)] += counts
+                counts = more
+        ids = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(counts[ids])], ["id", "count"])
+
+    return run
 
 
-def _write_blocks(symbols: np.ndarray, lengths: np.ndarray, max_bits: int):
+def _write_blocks(packing: str, symbols: np.ndarray, lengths: np.ndarray, max_bits: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code, first, shard = Code(symbols, lengths, max_bits), 0, 0
         docs: list[int | None] = []
@@ -151,7 +163,7 @@ def _write_blocks(symbols: np.ndarray, lengths: np.ndarray, max_bits: int):
             for doc, ids, at in zip(*(batch.column(c) for c in ("doc_id", "ids", "shard")), strict=True):
                 shard = at.as_py()
                 docs.append(doc.as_py())
-                parts.append(np.frombuffer(ids.as_py(), dtype="<u4"))
+                parts.append(np.frombuffer(ids.as_py(), dtype=packing))
                 size += len(parts[-1])
                 if size >= BLOCK:
                     yield packed()
@@ -173,14 +185,15 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
     """
     spark = docs.sparkSession
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    packing = _packing(tokenizer)
     docs.select("doc_id", "text").mapInArrow(
-        _encode_texts(tokenizer, end_id), "doc_id long, ids binary"
+        _encode_texts(tokenizer, packing, end_id), "doc_id long, ids binary"
     ).write.option("compression", "zstd").parquet(f"{folder}/ids")
     ids = spark.read.parquet(f"{folder}/ids")
 
     # One row per id of the vocabulary: small, whatever the size of the corpus.
     counts = (
-        ids.select("ids").mapInArrow(_count_ids, "id long, count long").groupBy("id").agg(F.sum("count").alias("count"))
+        ids.select("ids").mapInArrow(_count_ids(packing), "id long, count long").groupBy("id").agg(F.sum("count").alias("count"))
     ).toPandas().sort_values("id")
     symbols = counts["id"].to_numpy(np.int64)
     bits = max(MAX_BITS, int(max(len(symbols), 1)).bit_length())
@@ -192,7 +205,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
         ids.repartitionByRange(F.col("doc_id").asc_nulls_first())
         .sortWithinPartitions(F.col("doc_id").asc_nulls_first())
         .select("doc_id", "ids", F.spark_partition_id().alias("shard"))
-        .mapInArrow(_write_blocks(symbols, lengths, bits), _BLOCKS_DDL)
+        .mapInArrow(_write_blocks(packing, symbols, lengths, bits), _BLOCKS_DDL)
         .write.option("compression", "none")
         .parquet(f"{folder}/blocks")
     )
