@@ -6,7 +6,7 @@
 ``refresh`` expects the delivered layout under ``--raw-root`` (override single
 datasets with ``--raw name=path``): circuits.csv, races.csv, constructors.json,
 drivers.json, results.json, pit_stops.json, lap_times_split*.csv and a
-qualifying folder. ``report`` reads the presentation (or, for the pace reports,
+qualifying folder or qualifying_split*.json. ``report`` reads the presentation (or, for the pace reports,
 processed) tables stored under ``--lake`` and prints the result (``--output``
 writes it as Parquet instead).
 The Spark session comes from the environment (spark-submit or a local default).
@@ -20,8 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.plans import catalog, layers, reports, timing
-from paddock.plans.ingest import read_processed
-from paddock.settings import PRESENTATION_DB, PROCESSED_DB
+from paddock.settings import PRESENTATION_DB
 from paddock.sources.datasets import dataset
 
 # Where each dataset sits under a raw root, as the feeds deliver them.
@@ -33,7 +32,7 @@ DELIVERED_LAYOUT = {
     "results": "results.json",
     "pit_stops": "pit_stops.json",
     "lap_times": "lap_times_split*.csv",
-    "qualifying": "qualifying",
+    "qualifying": "qualifying*",  # a folder, or files named qualifying_split*.json
 }
 
 # Reports by name, with the table each one reads (presentation tables by name,
@@ -81,18 +80,14 @@ def _params(items: Sequence[str]) -> dict[str, object]:
 def report_input(spark: SparkSession, lake: str, name: str) -> DataFrame:
     """The table a report reads: a presentation table, or ``processed:<dataset>``."""
     if name.startswith("processed:"):
-        ds = dataset(name.split(":", 1)[1])
-        table = f"{PROCESSED_DB}.{ds.name}"
-        if spark.catalog.tableExists(table):
-            return spark.table(table).select(*ds.processed_columns)
-        return read_processed(spark, ds, layers.processed_path(lake, ds.name))
+        return layers.processed_dataset(spark, dataset(name.split(":", 1)[1]), lake)
     return presentation_table(spark, lake, name)
 
 
 def presentation_table(spark: SparkSession, lake: str, name: str) -> DataFrame:
-    """A presentation table, registering it from ``lake`` when this session does not know it."""
+    """A presentation table of ``lake``, registered from there unless this session has done so."""
     table = f"{PRESENTATION_DB}.{name}"
-    if not spark.catalog.tableExists(table):
+    if not catalog.lies_over(spark, table, layers.presentation_path(lake, name)):
         catalog.create_database(spark, PRESENTATION_DB, layers.database_path(lake, PRESENTATION_DB))
         df = spark.read.parquet(layers.presentation_path(lake, name))
         catalog.register_parquet_table(
@@ -118,6 +113,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     report.add_argument("name", choices=sorted(REPORTS))
     report.add_argument("--lake", required=True)
     report.add_argument("--param", action="append", default=[], metavar="KEY=VALUE")
+    report.add_argument("--rows", type=int, default=50, help="print at most this many rows (default 50)")
     report.add_argument("--output", help="write the result as Parquet here instead of printing")
     args = parser.parse_args(argv)
 
@@ -137,5 +133,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:
-        result.show(50, truncate=False)
+        result.show(args.rows, truncate=False)
+        if (total := result.count()) > args.rows:
+            print(f"{args.rows} of {total} rows; --rows prints more, --output stores all")
     return result

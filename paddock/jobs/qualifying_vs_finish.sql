@@ -9,7 +9,7 @@ SELECT r.resultId AS result_id,
        r.driverId AS driver_id,
        b.qualifying_position,
        r.grid,
-       r.positionOrder AS finish_position,
-       b.qualifying_position - r.positionOrder AS places_gained
+       r.position AS finish_position,
+       b.qualifying_position - r.position AS places_gained
 FROM results r
-JOIN best b ON r.raceId = b.raceId AND r.driverId = b.driverId
+LEFT JOIN best b ON r.raceId = b.raceId AND r.driverId = b.driverId

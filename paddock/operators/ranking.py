@@ -43,8 +43,7 @@ _N = "_rank_rows"
 _PART = "_rank_part"
 _BEFORE = "_rank_before_in_part"
 _OFFSET = "_rank_before_part"
-_TOP = "_rank_row_number"
-_THRESHOLD = "_rank_threshold"
+_RANK = "_rank_top"
 
 
 def rank_desc(
@@ -103,52 +102,26 @@ def _same(left: str, right: str, cols: Sequence[str]):
     return [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in cols]
 
 
-def within_top_k(
+def top_k_by_rank(
     df: DataFrame,
     order_col: str,
     k: int,
+    rank_col: str = "rank",
     partition_cols: Sequence[str] = (),
 ) -> DataFrame:
-    """The rows whose rank by ``order_col`` (descending) would be at most ``k``, unranked.
+    """Rows whose rank by ``order_col`` (descending) is at most ``k``, with that rank.
 
-    A row has rank <= k exactly when its value is at least the k-th largest value
-    of its group (counting repeats), or when the group has fewer than k non-NULL
-    values. That threshold comes from the first k rows of each group by
-    ``row_number``, which Spark limits per partition before the final step, so at
-    most k rows per partition and group move. Ties at the boundary all stay.
+    Ties at the boundary all stay, so more than k rows can come back; ``limit(k)``
+    would cut them. The plan is the same for every ``k``.
     """
-    keys = list(partition_cols)
-    first_k = Window.partitionBy(*keys).orderBy(F.col(order_col).desc_nulls_last())
-    top = df.withColumn(_TOP, F.row_number().over(first_k)).filter(F.col(_TOP) <= F.lit(k))
-    # NULL threshold: fewer than k non-NULL values, so every row of the group ranks <= k.
-    bounds = top.groupBy(*keys).agg(
-        F.when(F.count(order_col) < F.lit(k), F.lit(None))
-        .otherwise(F.min(order_col))
-        .alias(_THRESHOLD)
-    )
-    if not keys:
-        threshold = bounds.select(_THRESHOLD).scalar()
-        return df.filter(threshold.isNull() | (F.col(order_col) >= threshold))
-    rows, limits = df.alias("_rows"), bounds.alias("_limits")
-    threshold = F.col(f"_limits.{_THRESHOLD}")
-    joined = rows.join(limits, on=_same("_rows", "_limits", keys))
-    return joined.filter(threshold.isNull() | (F.col(f"_rows.{order_col}") >= threshold)).select(
-        "_rows.*"
-    )
+    return rank_desc(df, order_col, partition_cols, rank_col).filter(F.col(rank_col) <= F.lit(k))
 
 
-def top_k_by_rank(
+def within_top_k(
     df: DataFrame,
     order_col: str,
     k: int,
-    rank_col: str = "rank",
     partition_cols: Sequence[str] = (),
 ) -> DataFrame:
-    """Rows whose rank by ``order_col`` (descending) is at most ``k``, with that rank.
-
-    Ties at the boundary all stay, so more than k rows can come back; ``limit(k)``
-    would cut them. The rows are chosen by ``within_top_k`` and then ranked with
-    ``rank_desc``, however many tie.
-    """
-    kept = within_top_k(df, order_col, k, partition_cols)
-    return rank_desc(kept, order_col, partition_cols, rank_col)
+    """The rows of ``top_k_by_rank`` without their rank."""
+    return top_k_by_rank(df, order_col, k, _RANK, partition_cols).drop(_RANK)

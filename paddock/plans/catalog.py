@@ -9,6 +9,7 @@ from a new process whose catalog has never seen them.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
@@ -178,3 +179,16 @@ def register_raw_layer(
     for ds in DATASETS:
         external_table(spark, f"{database}.{ds.name}", ds, raw_paths[ds.name])
     return row_counts(spark, [(database, ds.name) for ds in DATASETS])
+
+
+def lies_over(spark: SparkSession, table: str, path: str) -> bool:
+    """Whether ``table`` exists and its files are those at ``path``."""
+    if not spark.catalog.tableExists(table):
+        return False
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {_ident(table)}").where("col_name = 'Location'").first()
+    return details is not None and _plain(details["data_type"]) == _plain(path)
+
+
+def _plain(path: str) -> str:
+    """``path`` without a trailing slash and without the scheme of local files."""
+    return re.sub(r"^file:/+", "/", path.rstrip("/"))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.audit import stamp_ingestion_date, tag_data_source
 from paddock.plans.catalog import register_parquet_table
+from paddock.settings import PROCESSED_DB
 from paddock.sources.datasets import (
     CIRCUITS,
     CONSTRUCTORS,
@@ -113,6 +114,9 @@ def ingest(
     write_parquet(processed_frame(ds, source, as_of, data_source), out_path, parts, ds.cluster_by)
     if table is not None:
         register_parquet_table(spark, table, out_path, processed_schema(spark, ds))
+    elif spark.catalog.tableExists(f"{PROCESSED_DB}.{ds.name}"):
+        # The table may lie over these files, whose listing it keeps.
+        spark.catalog.refreshTable(f"{PROCESSED_DB}.{ds.name}")
     return read_processed(spark, ds, out_path) if read_back else None
 
 

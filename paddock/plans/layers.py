@@ -23,7 +23,7 @@ from paddock.plans import catalog
 from paddock.plans.ingest import ingest, read_processed
 from paddock.plans.presentation import calculated_race_results, race_results
 from paddock.settings import LAYER_DATABASES, PRESENTATION_DB, PROCESSED_DB, RAW_DB
-from paddock.sources.datasets import CIRCUITS, CONSTRUCTORS, DATASETS, DRIVERS, RACES, RESULTS
+from paddock.sources.datasets import CIRCUITS, CONSTRUCTORS, DATASETS, DRIVERS, RACES, RESULTS, Dataset
 
 PRESENTATION_TABLES = ("race_results", "calculated_race_results")
 
@@ -77,24 +77,27 @@ def refresh_processed_layer(
     return _counts(spark, PROCESSED_DB, [ds.name for ds in DATASETS])
 
 
+def processed_dataset(spark: SparkSession, ds: Dataset, lake: str) -> DataFrame:
+    """A processed dataset of ``lake``, through its table if this session has registered it."""
+    table, path = f"{PROCESSED_DB}.{ds.name}", processed_path(lake, ds.name)
+    if catalog.lies_over(spark, table, path):
+        return spark.table(table).select(*ds.processed_columns)
+    return read_processed(spark, ds, path)
+
+
 def refresh_presentation_layer(
     spark: SparkSession, lake: str, created: datetime | None = None
 ) -> DataFrame:
     """Build and store race_results and calculated_race_results from the processed layer.
 
-    Reads the f1_processed tables that refresh_processed_layer registered (the
-    session keeps each table's file listing, so the counts reuse it), or the
-    processed datasets under ``lake`` when this session has not registered them;
-    stores the results under ``lake`` and returns one row per table: table_name
+    Reads the processed datasets under ``lake``, through the f1_processed tables
+    where those lie over them (the session keeps each table's file listing); stores the results under ``lake`` and returns one row per table: table_name
     and row_count.
     """
     created = created or datetime.now(timezone.utc)
 
     def processed(ds):
-        table = f"{PROCESSED_DB}.{ds.name}"
-        if spark.catalog.tableExists(table):
-            return spark.table(table).select(*ds.processed_columns)
-        return read_processed(spark, ds, processed_path(lake, ds.name))
+        return processed_dataset(spark, ds, lake)
 
     results, races, circuits = processed(RESULTS), processed(RACES), processed(CIRCUITS)
     drivers, constructors = processed(DRIVERS), processed(CONSTRUCTORS)

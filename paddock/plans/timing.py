@@ -3,8 +3,8 @@
 Both feeds repeat some rows as exact copies. Copies are removed by grouping on the
 feed's natural key (race, driver, lap or stop) before measuring; the grouping runs
 partial aggregation map-side, so repeated rows and a driver who holds a large
-share of all laps collapse before the shuffle. The second grouping, per race and
-driver, shuffles only one partial row per key and task.
+share of all laps collapse. Rows are first dealt out by race and driver, which
+both groupings need, so each feed is shuffled once.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ def lap_summary(lap_times: DataFrame) -> DataFrame:
 
     One lap counts once however often the feed repeats it.
     """
-    laps = lap_times.groupBy("race_id", "driver_id", "lap").agg(
+    laps = lap_times.repartition("race_id", "driver_id").groupBy("race_id", "driver_id", "lap").agg(
         F.min("milliseconds").alias("milliseconds")
     )
     return laps.groupBy("race_id", "driver_id").agg(
@@ -34,7 +34,7 @@ def pit_stop_summary(pit_stops: DataFrame) -> DataFrame:
 
     One stop counts once however often the feed repeats it.
     """
-    stops = pit_stops.groupBy("race_id", "driver_id", "stop").agg(
+    stops = pit_stops.repartition("race_id", "driver_id").groupBy("race_id", "driver_id", "stop").agg(
         F.min("milliseconds").alias("milliseconds")
     )
     return stops.groupBy("race_id", "driver_id").agg(
@@ -62,7 +62,9 @@ def qualifying_vs_finish(qualifying: DataFrame, results: DataFrame) -> DataFrame
 
     A driver's qualifying rows for a race are reduced to the best (lowest)
     position first, map-side, so repeated rows change nothing and the join
-    adds no rows; results without a qualifying entry are left out.
+    adds no rows. Every result stays: qualifying_position is NULL without a
+    qualifying entry, finish_position is NULL for a car that was not classified,
+    and places_gained is NULL where either is.
     places_gained = qualifying_position - finish_position (positive when the
     driver finished ahead of where they qualified).
     """
@@ -70,9 +72,9 @@ def qualifying_vs_finish(qualifying: DataFrame, results: DataFrame) -> DataFrame
         F.min("position").alias("qualifying_position")
     )
     finished = results.select(
-        "result_id", "race_id", "driver_id", "grid", F.col("position_order").alias("finish_position")
+        "result_id", "race_id", "driver_id", "grid", F.col("position").alias("finish_position")
     )
-    return finished.join(best, on=["race_id", "driver_id"], how="inner").select(
+    return finished.join(best, on=["race_id", "driver_id"], how="left").select(
         "result_id",
         "race_id",
         "driver_id",

@@ -9,8 +9,8 @@ Processed columns are listed in output order. A plain string copies (and
 renames) a raw column; a callable builds a derived column. Every processed
 dataset also gains ``ingestion_date`` and ``data_source`` (see
 ``paddock.functions.audit``). ``partition_by`` gives the folder-per-value
-layout; ``cluster_by`` is a row key used with it to split the rows evenly
-across write tasks. CSV feeds are read as standard CSV: a quote inside a quoted
+layout; ``cluster_by`` is a row key that splits a value with many rows over
+several write tasks. CSV feeds are read as standard CSV: a quote inside a quoted
 field is written twice, and a backslash is ordinary text.
 """
 
@@ -169,7 +169,6 @@ RESULTS = Dataset(
         ("fastest_lap_speed", "fastestLapSpeed"),
     ),
     partition_by=("race_id",),
-    cluster_by=("result_id",),
 )
 
 PIT_STOPS = Dataset(

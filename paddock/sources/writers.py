@@ -5,6 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+FILES_PER_VALUE = 8
 
 
 def write_parquet(
@@ -18,17 +21,15 @@ def write_parquet(
     Overwrite is static: folders of values the new data lacks are removed too, so
     a rerun (also after an interrupted run) leaves exactly one run's rows.
 
-    A partitioned write first range-partitions the rows on the partition columns
-    followed by ``cluster_by`` (a row key) into ``spark.sql.shuffle.partitions``
-    tasks. Each task then holds a contiguous run of values, so most values land
-    in one file, the tasks are of even size, and a value holding a large share
-    of the rows is split over several tasks instead of one. (Range partitioning
-    samples its input once to choose the split points.)
+    A partitioned write first deals the rows out by the partition columns in one
+    pass, so each value lands in one file. Where a value can hold many rows,
+    ``cluster_by`` (a row key) splits it over up to ``FILES_PER_VALUE`` tasks.
     """
     parts = list(partition_by)
     if parts:
         tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        df = df.repartitionByRange(tasks, *parts, *cluster_by)
+        spread = [F.pmod(F.xxhash64(*cluster_by), F.lit(FILES_PER_VALUE))] if cluster_by else []
+        df = df.repartition(tasks, *parts, *spread)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if parts:
         writer = writer.partitionBy(*parts)

@@ -210,11 +210,11 @@ def test_qualifying_vs_finish_uses_the_best_qualifying_row(spark):
         "race_id bigint, driver_id bigint, position int",
     )
     results = spark.createDataFrame(
-        [(10, 1, 1, 5, 1), (11, 1, 2, 1, 3), (12, 1, 3, 2, 2)],
-        "result_id bigint, race_id bigint, driver_id bigint, grid int, position_order int",
+        [(10, 1, 1, 5, 1), (11, 1, 2, 1, None), (12, 1, 3, 2, 2)],
+        "result_id bigint, race_id bigint, driver_id bigint, grid int, position int",
     )
     got = sorted(map(tuple, timing.qualifying_vs_finish(qualifying, results).collect()))
-    assert got == [(10, 1, 1, 4, 5, 1, 3), (11, 1, 2, 1, 1, 3, -2)]
+    assert got == [(10, 1, 1, 4, 5, 1, 3), (11, 1, 2, 1, 1, None, None), (12, 1, 3, None, 2, 2, None)]
 
 
 def test_dominance_rows_come_by_average_then_name(spark):
