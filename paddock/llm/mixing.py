@@ -22,7 +22,6 @@ BUDGET = 1.5
 MAX_REPEATS = 2
 
 _SOURCE = ("source", "named")
-_CODE_POINT_ORDER = (F.desc("named"), F.asc("source"))
 
 
 def word_count(text: Column) -> Column:
@@ -40,8 +39,9 @@ def source_targets(
     target exceeds ``MAX_REPEATS`` times its source; what that leaves over is shared by weight
     among the others.
     """
+    code_point_order = (F.desc("named"), F.asc("source"))
     whole = Window.partitionBy(F.lit(0))
-    ordered = Window.partitionBy(F.lit(0)).orderBy(*_CODE_POINT_ORDER)
+    ordered = whole.orderBy(*code_point_order)
     turn = F.element_at(
         F.array(*[F.lit(float(w)) for w in weights]),
         (F.pmod(F.row_number().over(ordered) - 1, F.lit(len(weights))) + 1).cast("int"),
@@ -53,7 +53,7 @@ def source_targets(
     )
     # Going from the source that fills up first, a source is full when an even share of what
     # the fuller ones leave would exceed its cap.
-    fullest = whole.orderBy(F.col("cap") / F.col("weight"), *_CODE_POINT_ORDER)
+    fullest = whole.orderBy(F.col("cap") / F.col("weight"), *code_point_order)
     left = F.col("share") - (F.sum("cap").over(fullest.rowsBetween(Window.unboundedPreceding, 0)) - F.col("cap"))
     weight_left = F.sum("weight").over(fullest.rowsBetween(0, Window.unboundedFollowing))
     rows = rows.withColumn("full", left * F.col("weight") >= F.col("cap") * weight_left)
