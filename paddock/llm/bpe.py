@@ -32,8 +32,8 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Bounds of what one Python worker remembers: transducer states, and chunks with their ids.
-MAX_STATES = 100_000
-MAX_CHUNKS = 400_000
+MAX_STATES = 50_000
+MAX_CHUNKS = 150_000
 
 
 def rank_file() -> str:
@@ -155,7 +155,7 @@ class Transducer:
 
 
 class Codec(dict):
-    """Encodes texts to ids and decodes ids to text.
+    """Encodes texts to ids.
 
     The dictionary itself maps a chunk of text to the packed ids of a space and that chunk.
     """
@@ -188,6 +188,13 @@ class Codec(dict):
             ids = [i for piece in self.pieces.findall(text) for i in encode(piece.encode("utf-8"))]
         return struct.pack(f"<{len(ids)}I", *ids)
 
+
+class Decoder:
+    """Turns packed ids back into text."""
+
+    def __init__(self, path: str):
+        self.tokens = {rank: token for token, rank in read_ranks(path).items()}
+
     def decode(self, packed: bytes, step: int = 65_536) -> str:
         """The text of packed ids, read ``step`` ids at a time.
 
@@ -196,7 +203,7 @@ class Codec(dict):
         """
         ids = np.frombuffer(packed, dtype="<u4")
         read = codecs.getincrementaldecoder("utf-8")(errors="replace")
-        token = self.transducer.tokens.__getitem__
+        token = self.tokens.__getitem__
         parts = [read.decode(b"".join(map(token, ids[i : i + step].tolist()))) for i in range(0, len(ids), step)]
         return "".join(parts) + read.decode(b"", final=True)
 
@@ -208,9 +215,15 @@ def codec(path: str) -> Codec:
     return Codec(path)
 
 
+@lru_cache(maxsize=1)
+def decoder(path: str) -> Decoder:
+    """The decoder of a rank file, built once in each Python worker."""
+    return Decoder(path)
+
+
 def _each(function: str, path: str, returns: str, column: Column) -> Column:
     def run(batches: Iterable[pd.Series]) -> Iterator[pd.Series]:
-        apply = getattr(codec(path), function)
+        apply = codec(path).encode if function == "encode" else decoder(path).decode
         for values in batches:
             yield values.map(apply, na_action="ignore")
 
