@@ -3,9 +3,11 @@
 A token sequence is what BPE makes of its text exactly if every two neighbours in it are what
 BPE makes of the two alone. That is a finite-state condition: a non-deterministic transducer
 reads bytes, may end a token wherever a token can end, and drops every path on which two
-neighbours would have merged otherwise. :class:`Transducer` follows all open paths at once
-(determinisation), builds each state only when a text reaches it, and writes a token as soon
-as all paths agree on it, which takes at most the length of the longest token.
+neighbours would have merged otherwise. :class:`Transducer` determinises it lazily. Its state is
+the last token; it looks ahead as far as the longest token that can come next, and works out
+which tokens may follow only when a text first brings that state and that lookahead together.
+Every beginning of a text has one valid sequence of tokens at most, so a place that turns out to
+lead nowhere is never tried again, and the time stays linear.
 """
 
 from __future__ import annotations
@@ -31,9 +33,12 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 # Where a text is cut into pieces that are encoded on their own.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Bounds of what one Python worker remembers: transducer states, and chunks with their ids.
-MAX_STATES = 50_000
-MAX_CHUNKS = 150_000
+# The state before the first token; all others are the rank of the last token.
+START = 1 << 31
+
+# Bounds of what one Python worker remembers: arcs of the transducer, and chunks with their ids.
+MAX_ARCS = 200_000
+MAX_CHUNKS = 300_000
 
 
 def rank_file() -> str:
@@ -48,60 +53,68 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class Transducer:
-    """Turns the bytes of one piece into token ids, one byte at a time."""
+    """Turns the bytes of one piece into token ids."""
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = MAX_STATES):
+    def __init__(self, ranks: dict[bytes, int], max_arcs: int = MAX_ARCS):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.begun = {token[:n] for token in ranks for n in range(1, len(token))}
-        self.max_states = max_states
+        # For the bytes that any token begins with, the longest token that they begin with.
+        self.longest: dict[bytes, int] = {}
+        for token in ranks:
+            rank = -1
+            for size in range(1, len(token) + 1):
+                rank = self.longest[token[:size]] = ranks.get(token[:size], rank)
+        self.max_arcs = max_arcs
+        self.arcs: dict[int, list[tuple[int, int]]] = {}
         self.neighbours: dict[int, bool] = {}
         self.edges: dict[tuple[int, int], list[tuple[bytes, int, int]]] = {}
-        self._reset()
-
-    def _reset(self) -> None:
-        # A state is the set of open paths: ids not written yet, the last id, the bytes begun.
-        self.states: dict[tuple, tuple] = {}
-        self.start = self._state((((), None, b""),))
-
-    def _state(self, paths: tuple) -> tuple:
-        return self.states.setdefault(paths, (paths, {}))
 
     def encode(self, piece: bytes) -> list[int]:
         """The token ids of ``piece``."""
         whole = self.ranks.get(piece)
         if whole is not None:
             return [whole]
-        if len(self.states) > self.max_states:
-            self._reset()
         ids: list[int] = []
-        state = self.start
-        for byte in piece:
-            arc = state[1].get(byte)
+        blind: set[int] = set()  # places from which no path leads to the end
+        state, at = START, 0
+        while at < len(piece):
+            ahead = self._ahead(piece, at)
+            arc = self.arcs.get(state << 32 | ahead)
             if arc is None:
-                arc = state[1][byte] = self._step(state[0], bytes((byte,)))
-            state, written = arc
-            ids += written
-        # The path without a begun token is the one that ends here.
-        return ids + next(list(waiting) for waiting, _, begun in state[0] if not begun)
-
-    def _step(self, paths: tuple, byte: bytes) -> tuple[tuple, tuple[int, ...]]:
-        # One open path at most ends a token here; the longest token is the likeliest.
-        onward, ended = [], None
-        for waiting, last, begun in paths:
-            token = begun + byte
-            if ended is None:
-                rank = self.ranks.get(token)
-                if rank is not None and (last is None or self._stay_apart(last, rank)):
-                    ended = (waiting + (rank,), rank, b"")
-            if token in self.begun:
-                onward.append((waiting, last, token))
-        onward.append(ended)
-        if not all(waiting for waiting, _, _ in onward):
-            return self._state(tuple(onward)), ()
-        written = os.path.commonprefix([waiting for waiting, _, _ in onward])
-        rest = tuple((waiting[len(written) :], last, begun) for waiting, last, begun in onward)
-        return self._state(rest), tuple(written)
+                arc = self._arc(state, ahead)
+            for rank, size in arc:
+                if at + size not in blind:
+                    ids.append(rank)
+                    state, at = rank, at + size
+                    break
+            else:
+                blind.add(at)
+                at -= len(self.tokens[ids.pop()])
+                state = ids[-1] if ids else START
+        return ids
+
+    def _ahead(self, piece: bytes, at: int) -> int:
+        """The longest token that the bytes from ``at`` on begin with."""
+        longest, end = self.longest.get, at + 1
+        found = more = longest(piece[at:end])
+        while more is not None:
+            found, end = more, end + 1
+            more = longest(piece[at:end]) if end <= len(piece) else None
+        return found
+
+    def _arc(self, state: int, ahead: int) -> list[tuple[int, int]]:
+        """The tokens, with their lengths, that may follow ``state`` where ``ahead`` is to be read.
+
+        The longest comes first: it is nearly always the one.
+        """
+        if len(self.arcs) >= self.max_arcs:
+            self.arcs.clear()
+        token = self.tokens[ahead]
+        ranked = [(self.ranks.get(token[:size]), size) for size in range(len(token), 0, -1)]
+        arc = self.arcs[state << 32 | ahead] = [
+            (rank, size) for rank, size in ranked if rank is not None and (state == START or self._stay_apart(state, rank))
+        ]
+        return arc
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether BPE leaves these two tokens as they are when one follows the other.
@@ -112,7 +125,7 @@ class Transducer:
         pair = left << 32 | right
         apart = self.neighbours.get(pair)
         if apart is None:
-            if len(self.neighbours) > 4 * self.max_states:
+            if len(self.neighbours) > self.max_arcs:
                 self.neighbours.clear()
             apart = self.neighbours[pair] = not any(
                 self.ranks.get(a + b, used_a) < used_a and self.ranks[a + b] <= used_b
