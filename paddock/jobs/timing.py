@@ -28,3 +28,8 @@ def qualifying_vs_finish(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each result with its driver's best qualifying position in the race and places gained."""
     src = RawSource(spark, source_dir)
     return timing.qualifying_vs_finish(src.processed(QUALIFYING), src.processed(RESULTS))
+
+
+def race_trace(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every car's elapsed time and gaps after each lap of each race (copies removed)."""
+    return timing.race_trace(RawSource(spark, source_dir).processed(LAP_TIMES))

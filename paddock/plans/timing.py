@@ -9,7 +9,7 @@ both groupings need, so each feed is shuffled once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -83,3 +83,29 @@ def qualifying_vs_finish(qualifying: DataFrame, results: DataFrame) -> DataFrame
         "finish_position",
         (F.col("qualifying_position") - F.col("finish_position")).alias("places_gained"),
     )
+
+
+def race_trace(lap_times: DataFrame) -> DataFrame:
+    """Each car's elapsed time after every lap, and its gaps to the leader and to the car in front.
+
+    Cars are compared on the same lap of the same race. The laps are dealt out by race once,
+    which serves the removal of copies and all windows; a race has cars times laps rows.
+    """
+    laps = (
+        lap_times.repartition("race_id")
+        .groupBy("race_id", "driver_id", "lap")
+        .agg(F.min("position").alias("position"), F.min("milliseconds").alias("milliseconds"))
+    )
+    so_far = Window.partitionBy("race_id", "driver_id").orderBy("lap")
+    same_lap = Window.partitionBy("race_id", "lap")
+    in_front = same_lap.orderBy("elapsed_ms").rangeBetween(Window.unboundedPreceding, -1)
+    elapsed = F.col("elapsed_ms")
+    return laps.withColumn("elapsed_ms", F.sum("milliseconds").over(so_far)).select(
+        "race_id",
+        "driver_id",
+        "lap",
+        "position",
+        "elapsed_ms",
+        (elapsed - F.min("elapsed_ms").over(same_lap)).alias("gap_to_leader_ms"),
+        (elapsed - F.max("elapsed_ms").over(in_front)).alias("gap_to_next_ms"),
+    )

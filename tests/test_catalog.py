@@ -8,8 +8,9 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from paddock.plans import catalog, layers
-from paddock.sources.datasets import CIRCUITS, DATASETS
+from paddock.jobs import readback
+from paddock.plans import catalog, ingest, layers
+from paddock.sources.datasets import CIRCUITS, DATASETS, RACES, RESULTS
 from paddock.sources.readers import read_raw
 
 
@@ -191,3 +192,37 @@ def test_presentation_refresh_reads_stored_processed_data_when_tables_are_unknow
         catalog.drop_table_if_exists(spark, f"f1_processed.{ds.name}")  # as in a new process
     counts = {r.table_name: r.row_count for r in layers.refresh_presentation_layer(spark, lake).collect()}
     assert counts == {"race_results": 2, "calculated_race_results": 2}
+
+
+def test_each_lake_of_a_session_gets_its_own_rows(spark, tmp_path):
+    large, small = tiny_raw_layer(tmp_path / "a"), tiny_raw_layer(tmp_path / "b")
+    results = Path(small["results"], "r.json")
+    results.write_text(results.read_text(encoding="utf-8").splitlines()[0], encoding="utf-8")
+    lakes = {str(tmp_path / "lake-a"): 2, str(tmp_path / "lake-b"): 1}
+    for lake, raw in zip(lakes, (large, small), strict=True):
+        layers.refresh_processed_layer(spark, raw, lake)
+    for lake, rows in lakes.items():  # the tables now lie over the second lake
+        counts = {r.row_count for r in layers.refresh_presentation_layer(spark, lake).collect()}
+        assert counts == {rows}
+
+
+def test_tables_stay_readable_after_every_ingestion(spark, tmp_path):
+    raw, lake = tiny_raw_layer(tmp_path / "raw"), str(tmp_path / "lake")
+    counts = layers.refresh_all_layers(spark, raw, lake).collect()
+    for ds in DATASETS:
+        ingest.ingest(spark, ds, raw[ds.name], layers.processed_path(lake, ds.name))
+    for database, table, rows in counts:
+        assert spark.table(f"{database}.{table}").count() == rows
+
+
+def test_read_back_gives_the_stored_rows_of_one_value(spark, tmp_path):
+    raw, lake = tiny_raw_layer(tmp_path / "raw"), str(tmp_path / "lake")
+    for ds, read, column, value in (
+        (RACES, readback.races_in_season, "race_year", 2019),
+        (RESULTS, readback.results_of_race, "race_id", 10),
+    ):
+        stored = ingest.ingest(spark, ds, raw[ds.name], layers.processed_path(lake, ds.name))
+        got = read(spark, lake, value)
+        assert got.schema == stored.schema
+        assert got.collect() == stored.where(f"{column} = {value}").collect() != []
+        assert read(spark, lake, 999).count() == 0
