@@ -5,8 +5,10 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import textwrap
 import zlib
 from collections import Counter
+from importlib import resources
 
 import numpy as np
 import pytest
@@ -243,6 +245,27 @@ def test_licences_in_other_words(spark):
     assert got == {1: (["MIT"], True), 2: (["Apache-2.0"], False), 3: ([], False)}
 
 
+def test_full_licence_texts_in_longer_files(spark):
+    texts = {name: resources.files("paddock.llm").joinpath(f"licence_texts/{name}.txt").read_text() for name in ("MIT", "BSD-2-Clause", "GPL-3.0")}
+    body = texts["BSD-2-Clause"].split("\n", 1)[1].replace("1. ", "* ").replace("2. ", "* ")
+    comment = "\n".join(" * " + line for line in textwrap.wrap(texts["MIT"].split("\n\n", 2)[2], 60))
+    rows = [
+        (1, texts["GPL-3.0"], "s"),
+        (2, f"/*\n * Copyright 2020 A. Nyone\n *\n{comment}\n */\nint main() {{}}\n", "s"),
+        (3, f"Copyright (c) 2020, A. Nyone\nAll rights reserved.\n{body}", "s"),
+        (4, texts["MIT"].replace("free of charge", "for a fee"), "s"),
+        (5, f"Notes\n\n{texts['MIT']}\n\n{texts['GPL-3.0']}\nmore", "s"),
+    ]
+    got = {r.doc_id: (r.licences, r.whole_text) for r in licences.licence_scan(documents(spark, rows)).collect()}
+    assert got == {
+        1: (["GPL-3.0"], True),
+        2: (["MIT"], False),
+        3: (["BSD-2-Clause"], True),
+        4: ([], False),
+        5: (["GPL-3.0", "MIT"], False),
+    }
+
+
 def test_main_text_without_its_surroundings(spark):
     page = (
         "<html><head><title>T</title></head><body><header>Site</header><div id=menu>a b c</div><div class='post'>"
