@@ -22,6 +22,7 @@ BUDGET = 1.5
 MAX_REPEATS = 2
 
 _SOURCE = ("source", "named")
+_SLICE = (*_SOURCE, "lap", "slice")
 
 
 def word_count(text: Column) -> Column:
@@ -77,12 +78,26 @@ def schedule(
 
     Returns one row per row of ``docs``: ``doc_id``, ``size`` (words), ``source_size``,
     ``target`` (of its source), ``finish`` (virtual time of its first turn), ``copies`` (0 to
-    ``MAX_REPEATS``) and ``taken`` = ``copies * size``. Documents are taken whole. Those that
-    finish by virtual time 1 are in; the words a source then lacks are made up by its largest
-    other document that fits, so it ends just below its target. The order depends only on the ids and
-    ``seed``. A NULL source is a source of its own; documents without words are never taken
-    and have no finish time; rows that repeat an id are scheduled one by one.
+    ``MAX_REPEATS``) and ``taken`` = ``copies * size``. Documents are taken whole. One that would
+    carry its source past the target is passed over and those behind it move up, so in the end no
+    turn is left that would still fit. A document that is not taken has the time at which it would
+    have finished if none were passed over. The order depends only on the ids and ``seed``. A NULL
+    source is a source of its own; documents without words are never taken and have no finish
+    time; rows that repeat an id are scheduled one by one.
     """
+    return _times(docs, weights, budget, seed).select(
+        "doc_id",
+        "size",
+        "source_size",
+        "target",
+        F.coalesce(F.get("times", F.lit(0)), "unhindered").alias("finish"),
+        F.size("times").alias("copies"),
+        (F.size("times") * F.col("size")).cast("long").alias("taken"),
+    )
+
+
+def _times(docs: DataFrame, weights: tuple[int, ...], budget: float, seed: int) -> DataFrame:
+    """Each row of ``docs`` with ``times``, the virtual finish times of the turns it is taken in."""
     rows = kept(
         docs.select(
             F.col("doc_id"),
@@ -90,6 +105,7 @@ def schedule(
             F.col("source").isNotNull().alias("named"),
             word_count(F.col("text")).alias("size"),
             F.xxhash64(F.lit(seed), F.col("doc_id")).alias("turn"),
+            F.monotonically_increasing_id().alias("row"),
         )
     )
     # Slices of the shuffled order: their number and their length both grow with the square
@@ -99,61 +115,59 @@ def schedule(
         "slice", F.floor((F.col("turn") / F.lit(2.0**64) + F.lit(0.5)) * F.lit(slices))
     )
     totals = kept(rows.groupBy(*_SOURCE, "slice").agg(F.sum("size").alias("slice_size")))
-    sizes = totals.groupBy(*_SOURCE).agg(F.sum("slice_size").alias("source_size"))
-    earlier = Window.partitionBy(*_SOURCE).orderBy("slice")
-    starts = totals.select(
-        *_SOURCE,
-        "slice",
-        (F.sum("slice_size").over(earlier) - F.col("slice_size")).alias("before"),
-    ).join(source_targets(sizes, weights, budget), [*_SOURCE])
-
-    in_slice = Window.partitionBy(*_SOURCE, "slice").orderBy("turn", "doc_id", "size")
-    up_to = F.sum("size").over(in_slice.rowsBetween(Window.unboundedPreceding, 0))
-    in_time = sum((_finish(n) <= 1.0).cast("int") for n in range(MAX_REPEATS))
-    due = kept(
-        rows.withColumn("up_to", up_to)
-        .join(starts, [*_SOURCE, "slice"])
-        .withColumn("finish", F.when(F.col("size") > 0, (F.col("before") + F.col("up_to")) / F.col("target")))
-        .withColumn("copies", F.coalesce(in_time, F.lit(0)))
-        .drop("up_to", "before")
+    targets = source_targets(totals.groupBy(*_SOURCE).agg(F.sum("slice_size").alias("source_size")), weights, budget)
+    starts = totals.select(*_SOURCE, "slice").join(targets, [*_SOURCE])
+    left = (
+        rows.join(starts, [*_SOURCE, "slice"])
+        .withColumn("lap", F.explode(F.sequence(F.lit(0), F.lit(MAX_REPEATS - 1))))
+        .withColumn("given", F.lit(0).cast("long"))
     )
-    extra = _largest_that_fit(due).select("doc_id", "turn", F.lit(1).alias("extra"))
-    same = (F.col("due.turn") == F.col("extra.turn")) & F.col("due.doc_id").eqNullSafe(F.col("extra.doc_id"))
-    return (
-        due.alias("due")
-        .join(extra.alias("extra"), same, "left")
-        .select("due.*", (F.col("copies") + F.coalesce("extra", F.lit(0))).alias("all_copies"))
-        .select(
-            "doc_id",
-            "size",
-            "source_size",
-            "target",
-            "finish",
-            F.col("all_copies").alias("copies"),
-            (F.col("all_copies") * F.col("size")).cast("long").alias("taken"),
-        )
+    result = ("row", "doc_id", "size", "source_size", "target", "finish", "fits")
+    due = _next_turns(left)
+    seen = due.select(*result)
+    # Each pass ends at a turn that does not fit; the next one goes on with the turns that do.
+    while not (left := _still_fit(due)).isEmpty():
+        due = _next_turns(left)
+        seen = seen.unionAll(due.where("fits").select(*result))
+    return seen.groupBy("row", "doc_id", "size", "source_size", "target").agg(
+        F.sort_array(F.collect_list(F.when(F.col("fits"), F.col("finish")))).alias("times"),
+        F.min("finish").alias("unhindered"),
     )
 
 
-def _finish(turn: int) -> Column:
-    """Virtual finish time of a document's ``turn``-th copy (0 for the first)."""
-    return F.col("finish") + F.lit(turn) * F.col("source_size") / F.col("target")
+def _next_turns(left: DataFrame) -> DataFrame:
+    """The turns ``left`` with ``up_to``, the words given by then, ``finish``, and whether it ``fits``."""
+    in_slice = Window.partitionBy(*_SLICE).orderBy("turn", "doc_id", "size", "row")
+    earlier = Window.partitionBy(*_SOURCE).orderBy("lap", "slice")
+    before = (
+        left.groupBy(*_SLICE)
+        .agg(F.sum("size").alias("slice_size"))
+        .select(*_SLICE, (F.sum("slice_size").over(earlier) - F.col("slice_size")).alias("before"))
+    )
+    up_to = F.sum("size").over(in_slice.rowsBetween(Window.unboundedPreceding, 0))
+    return kept(
+        left.withColumn("up_to", up_to)
+        .join(before, [*_SLICE])
+        .withColumn("up_to", F.col("given") + F.col("before") + F.col("up_to"))
+        .withColumn("finish", F.when(F.col("size") > 0, F.col("up_to") / F.col("target")))
+        .withColumn("fits", F.coalesce(F.col("finish") <= 1.0, F.lit(False)))
+        .drop("before")
+    )
 
 
-def _largest_that_fit(due: DataFrame) -> DataFrame:
-    """For each source the largest document with a turn left that still fits under its target."""
-    by_slice = due.groupBy(*_SOURCE, "slice").agg(
-        F.sum(F.col("copies") * F.col("size")).alias("given"), F.max("target").alias("target")
+def _still_fit(due: DataFrame) -> DataFrame:
+    """The turns of ``due`` that were not taken, but fit under the target after those that were."""
+    by_slice = due.groupBy(*_SLICE).agg(
+        F.max(F.when(F.col("fits"), F.col("up_to"))).alias("up_to"), F.max("given").alias("given")
     )
-    gap = F.max("target").over(Window.partitionBy(*_SOURCE)) - F.sum("given").over(Window.partitionBy(*_SOURCE))
+    whole = Window.partitionBy(*_SOURCE)
+    given = F.coalesce(F.max("up_to").over(whole), F.col("given"))
     # Joined slice by slice, so that a large source is spread over many tasks.
     return (
-        due.where((F.col("copies") < MAX_REPEATS) & (F.col("size") > 0))
-        .join(by_slice.select(*_SOURCE, "slice", gap.alias("gap")), [*_SOURCE, "slice"])
-        .where(F.col("size") <= F.col("gap"))
-        .groupBy(*_SOURCE)
-        .agg(F.max(F.struct("size", "turn", "doc_id")).alias("best"))
-        .select("best.*")
+        due.where(~F.col("fits") & (F.col("size") > 0))
+        .drop("given", "up_to", "finish", "fits")
+        .join(by_slice.select(*_SLICE, given.alias("given")), [*_SLICE])
+        .where((F.col("given") + F.col("size")) / F.col("target") <= 1.0)
     )
 
 
@@ -168,14 +182,12 @@ def mix(
     The columns are those of ``docs``. Rows that share an id, or have none, are taken alike: as
     often as the one of them that is taken most.
     """
-    again = F.col("turn") * F.col("due.source_size") / F.col("due.target")
     turns = (
-        schedule(docs, weights, budget, seed)
-        .where(F.col("copies") > 0)
+        _times(docs, weights, budget, seed)
+        .where(F.size("times") > 0)
         .groupBy("doc_id")
-        .agg(F.max(F.struct("copies", "finish", "source_size", "target")).alias("due"))
-        .withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("due.copies") - 1)))
-        .select("doc_id", (F.col("due.finish") + again).alias("finish"))
+        .agg(F.max(F.struct(F.size("times").alias("copies"), "times")).alias("due"))
+        .select("doc_id", F.explode("due.times").alias("finish"))
     )
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     return (

@@ -141,6 +141,14 @@ def test_mix_comes_near_its_targets_and_repeats(spark):
     assert mixing.mix(docs).count() == sum(r.copies for r in due)
 
 
+def test_short_documents_move_up_past_a_long_one(spark):
+    docs = documents(spark, [(0, "w " * 5000, "a"), *((i, "w " * 5, "a") for i in range(1, 1001))])
+    for seed in range(4):
+        due = mixing.schedule(docs, budget=0.49, seed=seed).collect()
+        assert sum(r.taken for r in due) == 4900
+        assert all(r.finish <= 1 for r in due if r.taken)
+
+
 def test_source_targets_share_what_full_sources_leave(spark):
     sizes = spark.createDataFrame([("a", True, 10), ("b", True, 100), ("", False, 100)], "source string, named boolean, source_size long")
     got = {(r.source, r.named): r.target for r in mixing.source_targets(sizes).collect()}
