@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 # with the page.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|math|iframe|object|select|textarea)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|noscript|template|svg|iframe|object|select|textarea|annotation(?:-xml)?)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>"
     r"|<[!?][^>]*>",
     re.IGNORECASE | re.DOTALL,
@@ -32,12 +32,16 @@ _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>
 # Elements that only mark text within a block, and those that have no end tag.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small "
-    "span strike strong sub sup time tt u var wbr img".split()
+    "span strike strong sub sup time tt u var wbr img "
+    "math maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mroot mrow ms mspace "
+    "msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 MARKED = frozenset(("article", "main"))
+NEVER_ASIDE = MARKED | {"html", "body"}
 
-# Elements, and words in class, id or role, that never hold the article's own text.
+# Elements, and words in class, id or role, that do not hold the article's own text. Forms and
+# elements known by such words may still be wrapped around all of it.
 ASIDE = frozenset("head title nav header footer aside form button menu dialog".split())
 ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|"
@@ -46,6 +50,12 @@ ASIDE_NAMES = re.compile(
     re.IGNORECASE,
 )
 
+# Class names such as no-sidebar tell of something else on the page, not of the element.
+MODIFIERS = re.compile(r"(?<![\w-])(?:no|has|with|without|hide|show)[_-][\w-]+", re.IGNORECASE)
+
+# What readers wrote, or other articles, may well be longer than the article.
+OTHERS_TEXT = re.compile(r"comment|disqus|related|replies|respond", re.IGNORECASE)
+
 # Pages to learn from, on average.
 TRAINING_PAGES = 2000
 
@@ -63,41 +73,117 @@ class Part:
         self.kind, self.text, self.aside, self.marked, self.ends_block = kind, text, aside, marked, ends_block
 
 
-def parts(html: str) -> Iterator[Part]:
+class Element:
+    """An open element: what its tag says, and how much of the page's content it holds.
+
+    ``level`` is 2 within ``main``, 1 within ``article``, -1 within a sure aside, else 0.
+    ``suspect`` elements are asides unless they turn out to hold most of the content.
+    """
+
+    __slots__ = ("tag", "around", "marked", "level", "sure", "suspect", "others_text", "titled", "words", "kind", "aside")
+
+    def __init__(self, tag: str, around: Element | None, attributes: str = ""):
+        self.tag, self.around, self.titled, self.words = tag, around, False, 0
+        outer_marked, outer_level = (around.marked, around.level) if around else (False, 0)
+        self.marked = outer_marked or tag in MARKED
+        self.sure = tag in ASIDE and tag != "form" and not (tag == "header" and outer_marked)
+        self.suspect = tag == "form"
+        self.others_text = False
+        if attributes and tag not in NEVER_ASIDE:
+            names = MODIFIERS.sub(" ", " ".join("".join(x) for x in _NAMES.findall(attributes)))
+            if ASIDE_NAMES.search(names):
+                self.suspect, self.others_text = True, OTHERS_TEXT.search(names) is not None
+        own_level = 2 if tag == "main" else int(tag == "article")
+        self.level = -1 if self.sure or outer_level < 0 else max(outer_level, own_level)
+
+    def settle(self, content: int) -> None:
+        """Decide whether this is an aside, on a page with ``content`` words of content."""
+        wraps = 2 * self.words > content and (self.titled or not self.others_text)
+        here = self.sure or self.suspect and not wraps
+        outer = self.around
+        self.aside = here or outer is not None and outer.aside
+        self.kind = outer.kind if outer is not None and outer.aside else self.tag + "!" * here
+
+
+def _count_content(elements: list[Element], texts: list[tuple[str, Element]]) -> int:
+    """Count the words of the page's content, in all and in each element.
+
+    Content is what ``main`` holds, or else ``article``, or else all text but links and sure asides.
+    """
+    level = max((element.level for _, element in texts), default=0)
+    content = 0
+    for text, element in texts:
+        if element.level == level >= 0:
+            words = len(text.split())
+            element.words += words
+            content += words
+    for element in reversed(elements):
+        if element.around is not None:
+            element.around.words += element.words
+    return content
+
+
+def parts(html: str) -> list[Part]:
     """The page in order. Start tags without an end tag are closed by the element around them."""
-    open_elements: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
-    at = 0
+    top = Element("", None)
+    elements, open_elements = [top], [top]
+    # Text or tag, whether it is a tag, the element around it, whether it is marked.
+    found_parts: list[tuple[str, bool, Element, bool]] = []
+    texts: list[tuple[str, Element]] = []
+    at, link = 0, False
+
+    def add_text(text: str) -> None:
+        element = open_elements[-1]
+        found_parts.append((text, False, element, element.marked))
+        if not link and not text.isspace():
+            texts.append((text, element))
+
     for found in _MARKUP.finditer(html):
-        name, kind, aside, marked = open_elements[-1]
         if found.start() > at:
-            yield Part(kind, html[at : found.start()], aside, marked)
+            add_text(html[at : found.start()])
         at = found.end()
         tag = (found[3] or "").lower()
         if not tag:
             continue
         if tag == "br":
-            yield Part(kind, " ", aside, marked)
+            add_text(" ")
             continue
         if tag in INLINE:
+            if tag == "a":
+                link = not found[2]
             continue
+        around = open_elements[-1]
+        marked = around.marked
         if found[2]:
-            depth = next((i for i in range(len(open_elements) - 1, 0, -1) if open_elements[i][0] == tag), 0)
+            depth = next((i for i in range(len(open_elements) - 1, 0, -1) if open_elements[i].tag == tag), 0)
             if depth:
-                marked = open_elements[depth][3]
+                marked = open_elements[depth].marked
                 del open_elements[depth:]
         else:
-            if tag == name and tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option"):
+            if tag == around.tag and tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option"):
                 open_elements.pop()
-                _, kind, aside, marked = open_elements[-1]
-            names = " ".join("".join(x) for x in _NAMES.findall(found[4]))
-            here = tag in ASIDE and not (tag == "header" and marked) or ASIDE_NAMES.search(names) is not None
-            marked = marked or tag in MARKED
+                around = open_elements[-1]
+            marked = around.marked or tag in MARKED
             if tag not in VOID:
-                open_elements.append((tag, kind if aside else tag + "!" * here, aside or here, marked))
-        yield Part("<" + tag, None, aside, marked, ends_block=True)
+                element = Element(tag, around, found[4])
+                elements.append(element)
+                open_elements.append(element)
+                if tag in ("h1", "main"):
+                    for outer in open_elements:
+                        outer.titled = True
+        found_parts.append(("<" + tag, True, around, marked))
     if at < len(html):
-        name, kind, aside, marked = open_elements[-1]
-        yield Part(kind, html[at:], aside, marked)
+        add_text(html[at:])
+
+    content = _count_content(elements, texts) if any(element.suspect for element in elements) else 0
+    for element in elements:
+        element.settle(content)
+    return [
+        Part(text, None, element.aside, marked, ends_block=True)
+        if is_tag
+        else Part(element.kind, text, element.aside, marked)
+        for text, is_tag, element, marked in found_parts
+    ]
 
 
 def _seen(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,7 +191,7 @@ def _seen(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: Counter[tuple[str, bool]] = Counter()
     for batch in batches:
         for html in batch.column("html").to_pylist():
-            page = list(parts(html or ""))
+            page = parts(html or "")
             if any(part.marked for part in page):
                 for part in page:
                     counts[part.kind, part.marked] += 1 if part.text is None else len(part.text.split())
@@ -147,7 +233,7 @@ def weight(part: Part, learned: dict[str, float]) -> float:
 
 def main_text(html: str, learned: dict[str, float]) -> str:
     """The text of the best region of ``html``, blocks separated by an empty line."""
-    page = list(parts(html))
+    page = parts(html)
     best = total = 0.0
     first = start = end = 0
     for at, part in enumerate(page):

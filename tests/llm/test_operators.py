@@ -283,3 +283,20 @@ def test_main_text_without_its_surroundings(spark):
     pages = spark.createDataFrame([(1, "u", page, 3), (2, None, None, 3), (3, "u", "<nav>a", 3)], "page_id long, url string, html string, text int")
     got = {r.page_id: r.text for r in html_text.extract(pages).collect()}
     assert got == {1: "Tom & co\n\nOne two three four\n\nfive six\n\nseven", 2: "", 3: ""}
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body class='right-sidebar'>{}</body>",
+        "<div class='content no-sidebar'>{}</div>",
+        "<div class='right-sidebar'><article>{}</article></div>",
+        "<form id=page>{}</form>",
+        "<main class=social>{}</main><div class=sidebar><p>Other news of the day and more of it</div>",
+        "<div>{}</div><div id=comments><p>I read all of it twice and liked it a lot, thank you very much</div>",
+    ],
+)
+def test_names_of_a_wrapper_do_not_hide_the_article(page):
+    article = "<p>One two three four five</p><p>Six <math><mi>x</mi><mo>=</mo><mn>7</mn></math> eight</p>"
+    menu = "<div class=menu><a href=a>Home</a> <a href=b>All our other pages and news</a></div>"
+    assert html_text.main_text(page.format(menu + article), {}) == "One two three four five\n\nSix x=7 eight"
