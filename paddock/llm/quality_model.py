@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import operator
 import re
+import sys
+import unicodedata
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -37,17 +39,53 @@ MAX_WORDS = 200_000
 TRAINING_DOCS = 10_000
 
 
+def _of_category(first: str, start: int = 0x80) -> str:
+    """All characters from ``start`` on whose Unicode category begins with ``first``, for a character class."""
+    found = (chr(c) for c in range(start, sys.maxunicode + 1) if c < 0x20000 or c >= 0xE0000)
+    return "".join(c for c in found if unicodedata.category(c)[0] == first)
+
+
 _PLAIN = re.compile(r"[^\W\d_]+(?:['’-][^\W\d_]+)*[.,;:?!]?").fullmatch
 
+# Vowel signs and other marks are part of a word, as are the joiners between letters.
+_MARKS = _of_category("M") + "\u200c\u200d"
+# Punctuation of other scripts than Latin, and that which all scripts share.
+_OTHER_SIGNS = "".join(c for c in _of_category("P", 0x100) if not "\u2000" <= c <= "\u206f")
+_SHARED_SIGNS = "".join(c for c in _of_category("P") if c <= "\xff" or "\u2000" <= c <= "\u206f")
+_OTHER_ENDS = frozenset("।॥؟۔։።፧。！？｡")
+
+_LETTERS = rf"[^\W\d_](?:[^\W\d_]|[{_MARKS}])*"
+_PLAIN_IN_ANY_SCRIPT = re.compile(
+    rf"[{_OTHER_SIGNS}]+|[{_OTHER_SIGNS}]*{_LETTERS}(?:['’-]{_LETTERS})*[.,;:?!{_OTHER_SIGNS}]*"
+).fullmatch
+
+# Letters of scripts that put no spaces between words: Thai to Tibetan, Burmese, Khmer, Han and Kana.
+_UNSPACED = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+_NO_SHAPE = re.compile(f"[{_MARKS}{_OTHER_SIGNS}]+")
+_NO_SHAPE_UNSPACED = re.compile(f"[{_MARKS}{_OTHER_SIGNS}{_SHARED_SIGNS}]+")
+
+
+def _is_plain(word: str) -> bool:
+    return _PLAIN(word) is not None or not word.isascii() and _PLAIN_IN_ANY_SCRIPT(word) is not None
+
+
+def _ends_sentence(word: str) -> bool:
+    last = word[-1]
+    return last in ".?!" and word[-2:-1].isalpha() and not word[-2].isupper() or last in _OTHER_ENDS
+
 
 def votes(text: str) -> list[int]:
-    """The vote of each labeller on ``text``. Most labellers know only one kind of junk."""
+    """The vote of each labeller on ``text``. Most labellers know only one kind of junk.
+
+    All of them go by words, so they have no opinion on a text that is mostly in a script without
+    spaces.
+    """
     words = text.split()
     n = len(words)
-    if not n:
+    if not n or not text.isascii() and 3 * len(_UNSPACED.findall(text)) > sum(map(len, words)):
         return [NO_OPINION] * LABELLERS
-    plain = sum(_PLAIN(word) is not None for word in words)
-    ends = sum(word[-1] in ".?!" and word[-2:-1].islower() for word in words)
+    plain = sum(map(_is_plain, words))
+    ends = sum(map(_ends_sentence, words))
     repeats = sum(map(operator.eq, words, words[1:]))
     symbols = sum(map(text.count, "#*$%&|<>"))
     junk = (
@@ -84,7 +122,12 @@ def junk_given_votes(patterns: np.ndarray, counts: np.ndarray, rounds: int = 50)
 
 
 def _shape(word: str) -> int:
-    """A feature for the look of a word: its letters as runs of capitals or small ones."""
+    """A feature for the look of a word: its letters as runs of capitals or small ones.
+
+    Marks and signs of other scripts do not show, so their words look like any others.
+    """
+    if not word.isascii():
+        word = (_NO_SHAPE_UNSPACED if _UNSPACED.search(word) else _NO_SHAPE).sub("", word)
     look = re.sub(r"[^\W\d_]+", lambda run: "A" if run[0].isupper() and len(run[0]) > 1 else "a", word)
     return 1 + xxhash.xxh3_64_intdigest(re.sub(r"\d+", "0", look)) % (SIZE - 1)
 

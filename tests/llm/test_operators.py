@@ -226,6 +226,23 @@ def test_quality_model_finds_junk_without_labels(labelled):
     assert share[1] > 0.98 and share[0] < 0.1
 
 
+def test_clean_texts_in_other_scripts_are_no_junk(spark, words):
+    # Made-up texts: shuffled words of a few sentences, and strings of symbols as junk.
+    pick = random.Random(6)
+    hindi = "यह एक अच्छी किताब है और मैं इसे हर दिन पढ़ता हूँ क्योंकि इसमें बहुत सी कहानियाँ हैं".split()
+    thai, chinese = "วันนี้อากาศดีมากและฉันไปเดินเล่นที่สวน", "今天天气很好我们一起去公园散步然后回家吃饭"
+    rows = [(i, " ".join(pick.choices(words, k=12)).capitalize() + ".", "fine") for i in range(600)]
+    rows += [(i, " ".join("".join(pick.choices("#*$%&|<>x1", k=5)) for _ in range(30)), "junk") for i in range(600, 700)]
+    for i in range(700, 720):
+        rows.append((i, " ".join(" ".join(pick.sample(hindi, 12)) + "।" for _ in range(4)), "other"))
+        rows.append((i + 20, " ".join("".join(pick.sample(thai, 30)) for _ in range(6)), "other"))
+        rows.append((i + 40, "".join("".join(pick.sample(chinese, 9)) + pick.choice("，。！") for _ in range(20)), "other"))
+    assert all(quality_model.JUNK not in quality_model.votes(text) for _, text, kind in rows if kind == "other")
+    docs = documents(spark, rows)
+    kept = {r.source: r.n for r in quality_model.drop_junk(docs).groupBy("source").agg(F.count("*").alias("n")).collect()}
+    assert kept == {"fine": 600, "other": 60}
+
+
 def test_toxicity_on_held_out_labels(labelled):
     docs, labels = labelled
     held_out = F.col("doc_id") % 3 == 0
