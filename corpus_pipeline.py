@@ -7,6 +7,7 @@ shared folder of the session and read again, so a lost executor costs one stage'
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paddock.llm import bpe, exact_dedup, mixing, near_dedup, quality_model
 from paddock.llm.tables import new_folder, read_table
@@ -33,8 +34,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each document of the mix."""
-    return bpe.encode_documents(docs)
+    """The token ids of each document of the mix, and a digest of the text they decode to."""
+    text = bpe.decode(F.col("ids"), bpe.rank_file())
+    return bpe.encode_documents(docs).withColumn("decoded_sha256", F.sha2(text, 256))
 
 
 STAGES = [

@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from paddock.llm import (
     bpe,
     exact_dedup,
@@ -171,6 +172,13 @@ def test_bpe_agrees_with_tiktoken_and_decodes(spark, odd):
     assert back.where("not text <=> again").count() == 0
 
 
+def test_last_stage_decodes_its_ids(spark, odd):
+    got = corpus_pipeline.encode(spark, odd, "").select("doc_id", "decoded_sha256").collect()
+    texts = odd.select("doc_id", "text").collect()
+    want = [(i, hashlib.sha256((text or "").encode()).hexdigest()) for i, text in texts]
+    assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, want))
+
+
 def test_huffman_round_trip_and_limit():
     pick = np.random.default_rng(0)
     ids = np.minimum(pick.zipf(1.3, 20_000), 3000)
