@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 FILES_PER_VALUE = 8
 
+# A partition value with more rows than this is split over several tasks.
+ROWS_PER_FILE = 100_000
+
 
 def write_parquet(
     df: DataFrame,
@@ -22,15 +25,30 @@ def write_parquet(
     a rerun (also after an interrupted run) leaves exactly one run's rows.
 
     A partitioned write first deals the rows out by the partition columns in one
-    pass, so each value lands in one file. Where a value can hold many rows,
-    ``cluster_by`` (a row key) splits it over up to ``FILES_PER_VALUE`` tasks.
+    pass, so each value lands in one file. With ``cluster_by`` (a row key) a value of
+    more than ``ROWS_PER_FILE`` rows is split over up to ``FILES_PER_VALUE`` tasks.
     """
     parts = list(partition_by)
     if parts:
         tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        spread = [F.pmod(F.xxhash64(*cluster_by), F.lit(FILES_PER_VALUE))] if cluster_by else []
-        df = df.repartition(tasks, *parts, *spread)
+        df = _split_large(df, tasks, parts, cluster_by) if cluster_by else df.repartition(tasks, *parts)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if parts:
         writer = writer.partitionBy(*parts)
     writer.parquet(path)
+
+
+def _split_large(df: DataFrame, tasks: int, parts: Sequence[str], cluster_by: Sequence[str]) -> DataFrame:
+    """``df`` dealt out by ``parts``, and values with many rows by ``cluster_by`` too."""
+    value = F.struct(*parts)
+    large = (
+        df.groupBy(value.alias("_value"))
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") > ROWS_PER_FILE)
+    )
+    piece = F.when(F.col("_rows").isNotNull(), F.pmod(F.xxhash64(*cluster_by), F.lit(FILES_PER_VALUE)))
+    return (
+        df.join(F.broadcast(large), value.eqNullSafe(F.col("_value")), "left")
+        .repartition(tasks, *parts, F.coalesce(piece, F.lit(0)))
+        .select(*df.columns)
+    )

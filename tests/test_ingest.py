@@ -10,6 +10,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from paddock.plans import ingest as ing
+from paddock.sources import writers
 from paddock.sources.datasets import (
     CIRCUITS,
     DATASETS,
@@ -262,3 +263,15 @@ def test_standard_csv_quoting_is_read_exactly(spark, tmp_path):
     assert rows[1].name == 'Circuit "Le Mans"' and rows[1].location == "Le Mans, Sarthe"
     assert rows[2].name == "C:\\path\\N" and rows[2].location == " lead" and rows[2].country == "trail "
     assert rows[2].alt is None
+
+
+def test_only_a_race_with_many_results_is_split_over_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(writers, "ROWS_PER_FILE", 50)
+    race = F.when(F.col("id") < 200, 1).when(F.col("id") < 220, 2)
+    rows = spark.range(240).select(F.col("id").alias("result_id"), race.alias("race_id"))
+    writers.write_parquet(rows, str(tmp_path / "out"), RESULTS.partition_by, RESULTS.cluster_by)
+    files = {folder.name: len(list(folder.glob("*.parquet"))) for folder in (tmp_path / "out").glob("race_id=*")}
+    assert files.pop("race_id=1") > 1
+    assert files == {"race_id=2": 1, "race_id=__HIVE_DEFAULT_PARTITION__": 1}
+    assert spark.read.parquet(str(tmp_path / "out")).exceptAll(rows).count() == 0
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 240
