@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from paddock.llm import (
     bpe,
+    collocations,
     exact_dedup,
+    fill_in_middle,
     html_text,
     licences,
     mixing,
     near_dedup,
     quality_model,
     quality_rules,
+    simhash,
     toxicity,
 )
 from paddock.llm.tables import new_folder, read_table
@@ -87,3 +90,28 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     texts = html_text.extract(read_table(spark, folder, "pages"))
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def middles_filled(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text: digests of that text and of the one restored from it."""
+    made = fill_in_middle.fill_in_middle(read_table(spark, folder, "documents"))
+    restored = fill_in_middle.restore(F.col("output"), F.col("form"))
+    return made.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words attract each other most."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its SimHash fingerprint and its group of near fingerprints."""
+    return simhash.near_copies(read_table(spark, folder, "documents"))
