@@ -34,6 +34,9 @@ NO_LANGUAGE = "und"
 # that, ever more rare ones are shuffled too; raise it for such corpora.
 BITS = 27
 
+# Bits of a fingerprint that are shuffled besides those of its place in the bitmap.
+MORE_BITS = 13
+
 # Groups that the phrases of a language are dealt to, before the best of all groups are ranked.
 GROUPS = 64
 
@@ -116,7 +119,7 @@ class Sieve:
         return self.slots[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1) == 1
 
 
-def _count(size: int, sieve, block_words: int):
+def _count(size: int, sieve, bits: int, block_words: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches, block_words):
             block.seal()
@@ -124,7 +127,7 @@ def _count(size: int, sieve, block_words: int):
             if size > 1:
                 likely = sieve.value.holds(block.fingerprints(size - 1))
                 at = at[likely[at] & likely[at + 1]]
-            found, counts = np.unique(block.fingerprints(size)[at], return_counts=True)
+            found, counts = np.unique(block.fingerprints(size)[at] >> np.uint64(64 - bits), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["print", "n"])
 
     return run
@@ -177,11 +180,15 @@ def frequent_phrases(
     )
     sieve, sent = Sieve(bits), None
     for size in range(1, longest + 1):
-        counts = texts.mapInArrow(_count(size, sent, block_words), "print long, n long").groupBy("print").agg(F.sum("n").alias("n"))
+        counts = (
+            texts.mapInArrow(_count(size, sent, bits + MORE_BITS, block_words), "print long, n long")
+            .groupBy("print")
+            .agg(F.sum("n").alias("n"))
+        )
         # One row for each 64 bits of the bitmap at most, however many phrases there are.
         slots = (
             counts.where(F.col("n") >= least)
-            .select(F.shiftrightunsigned("print", 64 - bits).alias("place"))
+            .select(F.shiftrightunsigned("print", MORE_BITS).alias("place"))
             .groupBy(F.shiftrightunsigned("place", 6).alias("slot"))
             .agg(F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("value"))
         ).toPandas()
