@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ BLOCK = 65_536
 
 # Texts that one call of the tokenizer takes, and chunks whose ids a Python worker remembers.
 TEXTS = 500
-MAX_CHUNKS = 1_000_000
+MAX_CHUNKS = 700_000
 
 _BLOCKS = pa.schema(
     [
@@ -61,6 +62,10 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        # Marks that the tokenizer always parts from the word before them, with their ids.
+        parts = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.marks = {mark: self._run([mark])[0] for mark in ".,;:!?" if len(parts(f" a{mark}")) == 2}
         # Byte-level tokenizers write a space in a token as this letter.
         vocabulary = self.tokenizer.get_vocab()
         self.spaced = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
@@ -71,9 +76,12 @@ class Encoder:
         cut = [space_chunks(text) or [] for text in texts]
         # What is not cut at its spaces, and the first chunk of all others, is encoded as it is.
         heads = [chunks[0] if chunks else text for text, chunks in zip(texts, cut, strict=True)]
-        if len(self.known) > MAX_CHUNKS:
-            self.known.clear()
-        self._learn({chunk for chunks in cut for chunk in chunks[1:]} - self.known.keys())
+        if len(self.known) > MAX_CHUNKS:  # keep this many older ones too, so that frequent chunks stay
+            self.older, self.known = self.known, {}
+        new = set(chain.from_iterable(chunks[1:] for chunks in cut)).difference(self.known)
+        again = self.older.keys() & new
+        self.known.update((chunk, self.older[chunk]) for chunk in again)
+        self._learn(new - again)
         return [
             head + b"".join(map(self.known.__getitem__, chunks[1:]))
             for head, chunks in zip(self._run(heads), cut, strict=True)
@@ -85,6 +93,11 @@ class Encoder:
         Only the first token of a chunk begins with a space, which tells the chunks apart again.
         A chunk that ends in white space would run into the next space and is encoded alone.
         """
+        marked = [chunk for chunk in chunks if chunk[-1:] in self.marks and chunk[:-1].isalpha()]
+        if marked:  # such a word shares the ids of the word alone
+            self._learn({chunk[:-1] for chunk in marked}.union(chunks).difference(marked, self.known))
+            self.known.update((chunk, self.known[chunk[:-1]] + self.marks[chunk[-1]]) for chunk in marked)
+            return
         alone = [chunk for chunk in chunks if not chunk or chunk[-1].isspace()]
         self.known.update(zip(alone, self._run([" " + chunk for chunk in alone]), strict=True))
         joined = list(chunks.difference(alone))
@@ -120,31 +133,34 @@ def _packing(path: str) -> str:
 
 def _encode_texts(path: str, packing: str, end_id: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = np.array([end_id], dtype=packing).tobytes()
+        end, counts = np.array([end_id], dtype=packing).tobytes(), np.zeros(0, dtype=np.int64)
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS):
                 part = batch.slice(at, TEXTS)
                 texts = [text or "" for text in part.column("text").to_pylist()]
                 ids = [one + end for one in _encoder(path, packing).encode(texts)]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
-
-    return run
-
-
-def _count_ids(packing: str):
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(0, dtype=np.int64)
-        for batch in batches:
-            for packed in batch.column("ids"):
-                more = np.bincount(np.frombuffer(packed.as_buffer(), dtype=packing), minlength=len(counts))
+                more = np.bincount(np.frombuffer(b"".join(ids), dtype=packing), minlength=len(counts))
                 more[: len(counts)] += counts
                 counts = more
-        ids = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(counts[ids])], ["id", "count"])
+                columns = [part.column("doc_id"), pa.array(ids, pa.binary()), pa.nulls(len(ids), pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "counts"])
+        last = [pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.array([counts.tobytes()])]
+        yield pa.RecordBatch.from_arrays(last, ["doc_id", "ids", "counts"])
 
     return run
 
 
+def _sum_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(0, dtype=np.int64)
+    for batch in batches:
+        for packed in batch.column("counts"):
+            counts = np.frombuffer(packed.as_buffer(), dtype=np.int64)
+            total = np.pad(total, (0, max(0, len(counts) - len(total))))
+            total[: len(counts)] += counts
+    ids = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total[ids])], ["id", "count"])
+
+
 def _write_blocks(packing: str, symbols: np.ndarray, lengths: np.ndarray, max_bits: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code, first, shard = Code(symbols, lengths, max_bits), 0, 0
@@ -180,20 +196,26 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
     Each document is followed by ``end_id``. A NULL text counts as empty; NULL ids come first;
     rows that repeat an id are all written. Other columns are ignored. ``tokenizer`` is the file
     of a byte-level BPE tokenizer, by default the one in the folder TOKENIZER_DIR. The folder also
-    keeps the uncoded ids (``ids``), from which the counts are taken. Existing tables in
+    keeps the uncoded ids (``ids``), with the counts that each task has made of them. Existing tables in
     ``folder`` are an error.
     """
     spark = docs.sparkSession
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     packing = _packing(tokenizer)
     docs.select("doc_id", "text").mapInArrow(
-        _encode_texts(tokenizer, packing, end_id), "doc_id long, ids binary"
+        _encode_texts(tokenizer, packing, end_id), "doc_id long, ids binary, counts binary"
     ).write.option("compression", "zstd").parquet(f"{folder}/ids")
-    ids = spark.read.parquet(f"{folder}/ids")
+    written = spark.read.parquet(f"{folder}/ids")
+    ids = written.where("counts is null")
 
-    # One row per id of the vocabulary: small, whatever the size of the corpus.
+    # Each task has also written how often it met each id. The sum has one row per id of the
+    # vocabulary: small, whatever the size of the corpus.
     counts = (
-        ids.select("ids").mapInArrow(_count_ids(packing), "id long, count long").groupBy("id").agg(F.sum("count").alias("count"))
+        written.where("counts is not null")
+        .select("counts")
+        .mapInArrow(_sum_counts, "id long, count long")
+        .groupBy("id")
+        .agg(F.sum("count").alias("count"))
     ).toPandas().sort_values("id")
     symbols = counts["id"].to_numpy(np.int64)
     bits = max(MAX_BITS, int(max(len(symbols), 1)).bit_length())
