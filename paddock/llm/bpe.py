@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import codecs
 import gc
+import hashlib
 import os
 import struct
 from collections.abc import Iterable, Iterator
@@ -22,6 +23,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +38,10 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # The state before the first token; all others are the rank of the last token.
 START = 1 << 31
 
-# Bounds of what one Python worker remembers: arcs of the transducer, and chunks with their ids.
+# Texts that are returned at a time.
+TEXTS = 500
+
+# Bounds of what a task remembers: arcs of the transducer, and chunks with their ids.
 MAX_ARCS = 200_000
 MAX_CHUNKS = 300_000
 
@@ -52,10 +57,10 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-class Transducer:
-    """Turns the bytes of one piece into token ids."""
+class Vocabulary:
+    """The tokens of a rank file: read only, so one serves all that a Python worker does."""
 
-    def __init__(self, ranks: dict[bytes, int], max_arcs: int = MAX_ARCS):
+    def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         # For the bytes that any token begins with, the longest token that they begin with.
@@ -64,8 +69,15 @@ class Transducer:
             rank = -1
             for size in range(1, len(token) + 1):
                 rank = self.longest[token[:size]] = ranks.get(token[:size], rank)
+
+
+class Transducer:
+    """Turns the bytes of one piece into token ids."""
+
+    def __init__(self, vocabulary: Vocabulary, max_arcs: int = MAX_ARCS):
+        self.ranks, self.tokens, self.longest = vocabulary.ranks, vocabulary.tokens, vocabulary.longest
         self.max_arcs = max_arcs
-        self.arcs: dict[int, list[tuple[int, int]]] = {}
+        self.arcs: dict[int, int] = {}
         self.neighbours: dict[int, bool] = {}
         self.edges: dict[tuple[int, int], list[tuple[bytes, int, int]]] = {}
 
@@ -76,45 +88,51 @@ class Transducer:
             return [whole]
         ids: list[int] = []
         blind: set[int] = set()  # places from which no path leads to the end
-        state, at = START, 0
-        while at < len(piece):
-            ahead = self._ahead(piece, at)
-            arc = self.arcs.get(state << 32 | ahead)
-            if arc is None:
-                arc = self._arc(state, ahead)
-            for rank, size in arc:
-                if at + size not in blind:
-                    ids.append(rank)
-                    state, at = rank, at + size
-                    break
+        longest, arcs, tokens = self.longest.get, self.arcs, self.tokens
+        state, at, size = START, 0, len(piece)
+        while at < size:
+            # Look ahead as far as any token could reach, which is most often four bytes or so.
+            end = min(at + 4, size)
+            ahead = longest(piece[at:end])
+            if ahead is None:
+                while ahead is None:
+                    end -= 1
+                    ahead = longest(piece[at:end])
+            else:
+                while end < size:
+                    end += 1
+                    more = longest(piece[at:end])
+                    if more is None:
+                        break
+                    ahead = more
+            rank = arcs.get(state << 32 | ahead)
+            if rank is None:
+                rank = self._arc(state, ahead)
+            while rank >= 0 and at + len(tokens[rank]) in blind:
+                rank = self._next(state, tokens[rank][:-1])
+            if rank >= 0:
+                ids.append(rank)
+                state, at = rank, at + len(tokens[rank])
             else:
                 blind.add(at)
-                at -= len(self.tokens[ids.pop()])
+                at -= len(tokens[ids.pop()])
                 state = ids[-1] if ids else START
         return ids
 
-    def _ahead(self, piece: bytes, at: int) -> int:
-        """The longest token that the bytes from ``at`` on begin with."""
-        longest, end = self.longest.get, at + 1
-        found = more = longest(piece[at:end])
-        while more is not None:
-            found, end = more, end + 1
-            more = longest(piece[at:end]) if end <= len(piece) else None
-        return found
-
-    def _arc(self, state: int, ahead: int) -> list[tuple[int, int]]:
-        """The tokens, with their lengths, that may follow ``state`` where ``ahead`` is to be read.
-
-        The longest comes first: it is nearly always the one.
-        """
+    def _arc(self, state: int, ahead: int) -> int:
+        """The longest token that may follow ``state`` where ``ahead`` is to be read, or -1."""
         if len(self.arcs) >= self.max_arcs:
             self.arcs.clear()
-        token = self.tokens[ahead]
-        ranked = [(self.ranks.get(token[:size]), size) for size in range(len(token), 0, -1)]
-        arc = self.arcs[state << 32 | ahead] = [
-            (rank, size) for rank, size in ranked if rank is not None and (state == START or self._stay_apart(state, rank))
-        ]
-        return arc
+        rank = self.arcs[state << 32 | ahead] = self._next(state, self.tokens[ahead])
+        return rank
+
+    def _next(self, state: int, read: bytes) -> int:
+        """The longest token at the beginning of ``read`` that may follow ``state``, or -1."""
+        for size in range(len(read), 0, -1):
+            rank = self.ranks.get(read[:size])
+            if rank is not None and (state == START or self._stay_apart(state, rank)):
+                return rank
+        return -1
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether BPE leaves these two tokens as they are when one follows the other.
@@ -168,45 +186,46 @@ class Transducer:
 
 
 class Codec(dict):
-    """Encodes texts to ids.
+    """Encodes texts to ids and decodes them.
 
     The dictionary itself maps a chunk of text to the packed ids of a space and that chunk.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, vocabulary: Vocabulary, max_chunks: int = MAX_CHUNKS):
         super().__init__()
-        self.transducer = Transducer(read_ranks(path))
+        self.transducer = Transducer(vocabulary)
+        self.tokens = vocabulary.tokens
         self.pieces = regex.compile(PATTERN)
+        self.max_chunks = max_chunks
         self.older: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
         chunks = space_chunks(text)
         if chunks is None:
-            return self._encode(text)
-        return self._encode(chunks[0]) + b"".join(map(self.__getitem__, chunks[1:]))
+            return self._pieces(text)
+        return self._pieces(chunks[0]) + b"".join(map(self.__getitem__, chunks[1:]))
 
     def __missing__(self, chunk: str) -> bytes:
-        if len(self) >= MAX_CHUNKS:  # keep this many older ones too, so that frequent chunks stay
+        if len(self) >= self.max_chunks:  # keep this many older ones too, so that frequent chunks stay
             self.older = dict(self)
             self.clear()
-        packed = self[chunk] = self.older.pop(chunk, None) or self._encode(" " + chunk)
+        packed = self.older.pop(chunk, None)
+        if packed is None:
+            packed = self._piece(" " + chunk) if chunk.isalpha() else self._pieces(" " + chunk)
+        self[chunk] = packed
         return packed
 
-    def _encode(self, text: str) -> bytes:
-        encode = self.transducer.encode
-        if text[1:].isalpha() and text[0] == " ":  # one piece, the usual case
-            ids = encode(text.encode("utf-8"))
-        else:
-            ids = [i for piece in self.pieces.findall(text) for i in encode(piece.encode("utf-8"))]
+    def _piece(self, piece: str) -> bytes:
+        ids = self.transducer.encode(piece.encode("utf-8"))
         return struct.pack(f"<{len(ids)}I", *ids)
 
-
-class Decoder:
-    """Turns packed ids back into text."""
-
-    def __init__(self, path: str):
-        self.tokens = {rank: token for token, rank in read_ranks(path).items()}
+    def _pieces(self, text: str) -> bytes:
+        """A word with punctuation shares the ids of the word alone."""
+        return b"".join(
+            self[piece[1:]] if piece[0] == " " and piece[1:].isalpha() else self._piece(piece)
+            for piece in self.pieces.findall(text)
+        )
 
     def decode(self, packed: bytes, step: int = 65_536) -> str:
         """The text of packed ids, read ``step`` ids at a time.
@@ -222,48 +241,52 @@ class Decoder:
 
 
 @lru_cache(maxsize=1)
-def codec(path: str) -> Codec:
-    """The codec of a rank file, built once in each Python worker."""
-    gc.set_threshold(200_000, 20, 100)  # its many states live long; looking for garbage among them is slow
-    return Codec(path)
+def vocabulary(path: str) -> Vocabulary:
+    """The vocabulary of a rank file, read once in each Python worker."""
+    return Vocabulary(read_ranks(path))
 
 
-@lru_cache(maxsize=1)
-def decoder(path: str) -> Decoder:
-    """The decoder of a rank file, built once in each Python worker."""
-    return Decoder(path)
+def _codec(path: str) -> Codec:
+    """A codec for one task: what it remembers goes when the task ends."""
+    gc.set_threshold(200_000, 20, 100)  # its many entries live long; looking for garbage among them is slow
+    return Codec(vocabulary(path))
 
 
-def _each(function: str, path: str, returns: str, column: Column) -> Column:
+def decode(ids: Column, path: str) -> Column:
+    """The text of packed ``ids``. NULL gives NULL."""
+
     def run(batches: Iterable[pd.Series]) -> Iterator[pd.Series]:
-        apply = codec(path).encode if function == "encode" else decoder(path).decode
+        codec = _codec(path)
         for values in batches:
-            yield values.map(apply, na_action="ignore")
+            yield values.map(codec.decode, na_action="ignore")
 
     run.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
-    return F.pandas_udf(run, returns)(column)
-
+    return F.pandas_udf(run, "string")(ids)
 
-def encode(text: Column, path: str) -> Column:
-    """Ids of ``text`` by the rank file ``path``, packed as little-endian unsigned 32-bit integers.
 
-    Special tokens in a text are ordinary text. NULL gives NULL.
-    """
-    return _each("encode", path, "binary", text)
+def _encode(path: str):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(path)
+        for batch in batches:
+            for at in range(0, batch.num_rows, TEXTS):
+                part = batch.slice(at, TEXTS)
+                ids = [codec.encode(text.as_py() or "") for text in part.column("text")]
+                digests = [hashlib.sha256(codec.decode(packed).encode("utf-8")).hexdigest() for packed in ids]
+                sizes = pa.array([len(packed) // 4 for packed in ids], pa.int64())
+                columns = [part.column("doc_id"), sizes, pa.array(ids, pa.binary()), pa.array(digests, pa.string())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids", "decoded_sha256"])
 
-
-def decode(ids: Column, path: str) -> Column:
-    """The text of packed ``ids``, the inverse of :func:`encode`. NULL gives NULL."""
-    return _each("decode", path, "string", ids)
+    return run
 
 
 def encode_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
-    """Token ids of every whole text: ``doc_id``, ``n_tokens`` and ``ids`` (packed).
+    """Token ids of every whole text, and a digest of the text that they decode to.
 
-    One row per row of ``docs``, whose other columns are ignored; a NULL text counts as empty and
-    has no ids. ``path`` is a rank file, by default the one in the folder TOKENIZER_DIR.
+    Returns ``doc_id``, ``n_tokens``, ``ids`` (packed as little-endian unsigned 32-bit integers) and
+    ``decoded_sha256``, one row per row of ``docs``, whose other columns are ignored. Special
+    tokens in a text are ordinary text; a NULL text counts as empty and has no ids. ``path`` is a
+    rank file, by default the one in the folder TOKENIZER_DIR.
     """
-    ids = encode(F.coalesce(F.col("text"), F.lit("")), path or rank_file())
-    return docs.select("doc_id", ids.alias("ids")).select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids"
+    return docs.select("doc_id", "text").mapInArrow(
+        _encode(path or rank_file()), "doc_id long, n_tokens long, ids binary, decoded_sha256 string"
     )

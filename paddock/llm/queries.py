@@ -55,12 +55,7 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document to token ids, decode them, and return digests of both."""
     encoded = bpe.encode_documents(read_table(spark, folder, "documents"))
-    return encoded.select(
-        "doc_id",
-        "n_tokens",
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids"), bpe.rank_file()), 256).alias("decoded_sha256"),
-    )
+    return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), "decoded_sha256")
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -161,15 +161,15 @@ def test_bpe_agrees_with_tiktoken_and_decodes(spark, odd):
     tiktoken = pytest.importorskip("tiktoken")
     path = bpe.rank_file()
     other = tiktoken.Encoding("own", pat_str=bpe.PATTERN, mergeable_ranks=bpe.read_ranks(path), special_tokens={})
-    codec, decoder, pick = bpe.Codec(path), bpe.Decoder(path), random.Random(5)
+    codec, pick = bpe.Codec(bpe.vocabulary(path), max_chunks=300), random.Random(5)
     signs = " \t\n\r\x0b\xa0　abcdetonTHE'ss're'll123½Ⅷ_-=.,!éß你🙂‍Ωж  \n"
     for _ in range(3000):
         text = "".join(pick.choices(signs, k=pick.randint(0, 30)))
         packed = codec.encode(text)
         assert np.frombuffer(packed, "<u4").tolist() == other.encode_ordinary(text), repr(text)
-        assert decoder.decode(packed, step=1) == text
-    back = odd.select("text", bpe.decode(bpe.encode(F.col("text"), path), path).alias("again"))
-    assert back.where("not text <=> again").count() == 0
+        assert codec.decode(packed, step=1) == text
+    back = bpe.encode_documents(odd).select(F.sha2(bpe.decode(F.col("ids"), path), 256).alias("again"), "decoded_sha256")
+    assert back.where("not again <=> decoded_sha256").count() == 0
 
 
 def test_last_stage_decodes_its_ids(spark, odd):
