@@ -1,12 +1,15 @@
 """Command line: refresh the layers from delivered files, or run a report over the stored tables.
 
     python -m paddock refresh --raw-root s3://feeds/f1 --lake s3://lake/f1 [--data-source ergast]
+    python -m paddock load-new --deliveries s3://feeds/f1/weekends --store s3://lake/f1-races
     python -m paddock report dominant_drivers --lake s3://lake/f1 [--param first_year=2001 ...]
 
 ``refresh`` expects the delivered layout under ``--raw-root`` (override single
 datasets with ``--raw name=path``): circuits.csv, races.csv, constructors.json,
 drivers.json, results.json, pit_stops.json, lap_times_split*.csv and a
-qualifying folder or qualifying_split*.json. ``report`` reads the presentation (or, for the pace reports,
+qualifying folder or qualifying_split*.json. ``load-new`` adds the race files that no earlier
+call has loaded, from one folder for each of results, lap_times, pit_stops and qualifying.
+``report`` reads the presentation (or, for the pace reports,
 processed) tables stored under ``--lake`` and prints the result (``--output``
 writes it as Parquet instead).
 The Spark session comes from the environment (spark-submit or a local default).
@@ -18,10 +21,12 @@ import argparse
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paddock.plans import catalog, layers, reports, timing
 from paddock.settings import PRESENTATION_DB
 from paddock.sources.datasets import dataset
+from paddock.streaming import deliveries
 
 # Where each dataset sits under a raw root, as the feeds deliver them.
 DELIVERED_LAYOUT = {
@@ -52,6 +57,9 @@ REPORTS = {
     "constructor_standings": ("race_results", reports.constructor_standings),
     "race_classification": ("race_results", reports.race_classification),
     "season_totals": ("race_results", reports.season_totals),
+    "driver_season_totals": ("race_results", reports.driver_season_totals),
+    "driver_points_in_season": ("race_results", reports.driver_points_in_season),
+    "driver_season_rank": ("race_results", reports.driver_season_rank),
     "driver_lap_summary": ("processed:lap_times", timing.lap_summary),
     "pit_stop_summary": ("processed:pit_stops", timing.pit_stop_summary),
     "fastest_laps": ("processed:lap_times", timing.fastest_laps),
@@ -74,6 +82,8 @@ def _params(items: Sequence[str]) -> dict[str, object]:
     for item in items:
         key, _, value = item.partition("=")
         out[key] = int(value) if value.lstrip("-").isdigit() else value
+        if key == "seasons":  # a list such as 2019,2020
+            out[key] = [int(season) for season in value.split(",")]
     return out
 
 
@@ -109,6 +119,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         action="store_true",
         help="store processed results without one folder per race",
     )
+    load = commands.add_parser("load-new", help="add newly delivered races without reloading earlier ones")
+    load.add_argument("--deliveries", required=True)
+    load.add_argument("--store", required=True)
+    load.add_argument("--data-source", default="")
     report = commands.add_parser("report", help="run a report over the presentation tables")
     report.add_argument("name", choices=sorted(REPORTS))
     report.add_argument("--lake", required=True)
@@ -128,6 +142,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         )
         result.show(len(DELIVERED_LAYOUT) * 3, truncate=False)
         return result
+    if args.command == "load-new":
+        folders = {ds.name: f"{args.deliveries.rstrip('/')}/{ds.name}" for ds in deliveries.RACE_FEEDS}
+        result = deliveries.refresh(spark, folders, args.store, args.data_source)
+        result.groupBy("table_name").agg(F.count("*").alias("races"), F.sum("row_count").alias("rows")).show()
+        return result
     table, build = REPORTS[args.name]
     result = build(report_input(spark, args.lake, table), **_params(args.param))
     if args.output:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.jobs.source import RawSource
-from paddock.plans import references, seasons
-from paddock.sources.datasets import DATASETS, DRIVERS, RACES, RESULTS
+from paddock.plans import forecast, references, seasons, strength
+from paddock.sources.datasets import DATASETS, DRIVERS, QUALIFYING, RACES, RESULTS
 
 
 def championship_progression(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -25,3 +25,15 @@ def broken_references(spark: SparkSession, source_dir: str) -> DataFrame:
     """Circuit, race, driver and team ids that rows refer to but no table holds."""
     src = RawSource(spark, source_dir)
     return references.broken_references({ds.name: src.processed(ds) for ds in DATASETS})
+
+
+def driver_strength(spark: SparkSession, source_dir: str, penalty: float = 10) -> DataFrame:
+    """Each driver's rating with the car's share taken out."""
+    src = RawSource(spark, source_dir)
+    return strength.driver_strength(src.processed(RESULTS), src.processed(RACES), src.processed(DRIVERS), penalty)
+
+
+def podium_forecast(spark: SparkSession, source_dir: str, first_season: int = 2020) -> DataFrame:
+    """Each result's chance of a podium as known before its race, learned from earlier seasons."""
+    src = RawSource(spark, source_dir)
+    return forecast.podium_forecast(src.processed(RESULTS), src.processed(RACES), src.processed(QUALIFYING), first_season)

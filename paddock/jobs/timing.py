@@ -33,3 +33,9 @@ def qualifying_vs_finish(spark: SparkSession, source_dir: str) -> DataFrame:
 def race_trace(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every car's elapsed time and gaps after each lap of each race (copies removed)."""
     return timing.race_trace(RawSource(spark, source_dir).processed(LAP_TIMES))
+
+
+def stint_pace(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pace and tyre wear of every stint between two pit stops (copies removed)."""
+    src = RawSource(spark, source_dir)
+    return timing.stint_pace(src.processed(LAP_TIMES), src.processed(PIT_STOPS))

@@ -9,7 +9,7 @@ both groupings need, so each feed is shuffled once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -109,3 +109,53 @@ def race_trace(lap_times: DataFrame) -> DataFrame:
         (elapsed - F.min("elapsed_ms").over(same_lap)).alias("gap_to_leader_ms"),
         (elapsed - F.max("elapsed_ms").over(in_front)).alias("gap_to_next_ms"),
     )
+
+
+def stint_pace(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
+    """Pace and tyre wear of every stint, the laps a car drives between two stops.
+
+    A stop ends the stint with its lap. The pace is that of the laps without a stop:
+    ``best_ms``, ``average_ms``, and the times that a line through them (least squares) gives for
+    the first and the last lap of the stint, NULL with fewer than two such laps. Races without any
+    stop on record are left out; there every lap would seem one stint.
+
+    Laps and stops become one table of events first, so both feeds are dealt out once by car and
+    race, and a stop on a lap without a time still ends a stint.
+    """
+    event = ["race_id", "driver_id", "lap"]
+    laps = lap_times.join(pit_stops.select("race_id").distinct(), "race_id", "left_semi")
+    events = (
+        laps.select(*event, "milliseconds", F.lit(True).alias("driven"), F.lit(False).alias("stopped"))
+        .unionAll(pit_stops.select(*event, F.lit(None).cast("int"), F.lit(False), F.lit(True)))
+        .repartition("race_id", "driver_id")
+        .groupBy(*event)
+        .agg(F.min("milliseconds").alias("ms"), F.max("driven").alias("driven"), F.max("stopped").alias("stopped"))
+    )
+    earlier = Window.partitionBy("race_id", "driver_id").orderBy("lap").rowsBetween(Window.unboundedPreceding, -1)
+    stint = (F.coalesce(F.sum(F.col("stopped").cast("int")).over(earlier), F.lit(0)) + 1).cast("int")
+    clear = F.when(~F.col("stopped"), F.col("ms"))
+    stints = (
+        events.withColumn("stint", stint)
+        .where("driven")
+        .groupBy("race_id", "driver_id", "stint")
+        .agg(
+            F.min("lap").alias("first_lap"),
+            F.max("lap").alias("last_lap"),
+            F.count(F.lit(1)).alias("laps"),
+            F.min(clear).alias("best_ms"),
+            F.avg(clear).alias("average_ms"),
+            F.count(clear).alias("clear_laps"),
+            F.regr_slope(clear, F.col("lap")).alias("slope"),
+            F.avg(F.when(~F.col("stopped"), F.col("lap"))).alias("middle_lap"),
+        )
+    )
+
+    def on_line(lap: str) -> Column:
+        """The line passes through the middle of the laps at their average time."""
+        time = F.col("average_ms") + F.col("slope") * (F.col(lap) - F.col("middle_lap"))
+        return F.when(F.col("clear_laps") > 1, time)
+
+    return stints.select(
+        "race_id", "driver_id", "stint", "first_lap", "last_lap", "laps", "best_ms", "average_ms",
+        on_line("first_lap").alias("start_pace_ms"), on_line("last_lap").alias("end_pace_ms"),
+    )

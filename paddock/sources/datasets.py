@@ -10,7 +10,8 @@ renames) a raw column; a callable builds a derived column. Every processed
 dataset also gains ``ingestion_date`` and ``data_source`` (see
 ``paddock.functions.audit``). ``partition_by`` gives the folder-per-value
 layout; ``cluster_by`` is a row key that splits a value with many rows over
-several write tasks. CSV feeds are read as standard CSV: a quote inside a quoted
+several write tasks. ``key`` tells rows of the race feeds apart that may be delivered again:
+rows with the same key are copies. CSV feeds are read as standard CSV: a quote inside a quoted
 field is written twice, and a backslash is ordinary text.
 """
 
@@ -37,6 +38,7 @@ class Dataset:
     columns: tuple[tuple[str, ColumnSource], ...] = ()
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
+    key: tuple[str, ...] = ()
     description: str = ""
 
     @property
@@ -170,6 +172,7 @@ RESULTS = Dataset(
     ),
     partition_by=("race_id",),
     cluster_by=("result_id",),
+    key=("result_id",),
 )
 
 PIT_STOPS = Dataset(
@@ -190,6 +193,7 @@ PIT_STOPS = Dataset(
         ("duration", "duration"),
         ("milliseconds", "milliseconds"),
     ),
+    key=("race_id", "driver_id", "stop"),
 )
 
 LAP_TIMES = Dataset(
@@ -208,6 +212,7 @@ LAP_TIMES = Dataset(
         ("time", "time"),
         ("milliseconds", "milliseconds"),
     ),
+    key=("race_id", "driver_id", "lap"),
 )
 
 QUALIFYING = Dataset(
@@ -230,6 +235,7 @@ QUALIFYING = Dataset(
         ("q2", "q2"),
         ("q3", "q3"),
     ),
+    key=("qualify_id",),
 )
 
 # Ingestion order used by the layer refresh.

@@ -37,7 +37,8 @@ def expected_rows(folder, name: str, replace: dict[str, str] | None = None) -> l
 
 def _value(v):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
+        # Sums in another order differ in the last digits, however large they are.
+        return None if math.isnan(v) else round(v, 9) if abs(v) < 1000 else float(f"{v:.12g}")
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     return v

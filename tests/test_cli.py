@@ -47,6 +47,8 @@ def test_refresh_then_report(spark, tmp_path):
         ["report", "dominant_drivers", "--lake", lake, "--param", "min_races=1"], spark
     ).collect()
     assert [(r.driver_name, r.total_races, r.total_points) for r in out] == [("Ann Lee", 1, 10)]
+    ranks = cli.main(["report", "driver_season_rank", "--lake", lake, "--param", "seasons=2005"], spark).collect()
+    assert [(r.race_year, r.driver_name, r.total_points, r.rank) for r in ranks] == [(2005, "Ann Lee", 10, 1)]
     laps = cli.main(["report", "fastest_laps", "--lake", lake], spark).collect()
     assert [(r.race_id, r.driver_id, r.milliseconds) for r in laps] == [(10, 1, 91000)]
 
@@ -63,3 +65,16 @@ def test_refresh_with_flat_results(spark, tmp_path):
     cli.main(["refresh", "--raw-root", str(tmp_path / "raw"), "--lake", str(lake), "--flat-results"], spark)
     assert not any(p.name.startswith("race_id=") for p in (lake / "processed" / "results").iterdir())
     assert spark.table("f1_processed.results").count() == 1
+
+
+def test_load_new_adds_each_delivery_once(spark, tmp_path):
+    delivered_layout(tmp_path / "raw")
+    for feed in ("results", "pit_stops"):
+        (tmp_path / "raw" / feed).mkdir()
+        (tmp_path / "raw" / f"{feed}.json").rename(tmp_path / "raw" / feed / "1.json")
+    (tmp_path / "raw" / "lap_times").mkdir()
+    (tmp_path / "raw" / "lap_times_split1.csv").rename(tmp_path / "raw" / "lap_times" / "1.csv")
+    arguments = ["load-new", "--deliveries", str(tmp_path / "raw"), "--store", str(tmp_path / "store")]
+    for _ in range(2):
+        rows = cli.main(arguments, spark).collect()
+        assert sorted(map(tuple, rows)) == [(feed, 10, 1) for feed in ("lap_times", "pit_stops", "qualifying", "results")]
