@@ -18,14 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Comments, elements whose content is no text, other tags, declarations. An unclosed one ends
-# with the page.
-_MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|iframe|object|select|textarea|annotation(?:-xml)?)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>"
-    r"|<[!?][^>]*>",
-    re.IGNORECASE | re.DOTALL,
+# Where markup begins: a comment, a declaration, or a tag with its name.
+_MARKUP = re.compile(r"<(?:!--|[!?]|(/?)([a-z][^\s/>]*))", re.IGNORECASE)
+
+# Within a tag: where a value in quotes begins, or the tag ends.
+_VALUE_OR_END = re.compile(r"=\s*([\"'])|>")
+
+# Elements whose content is no text. An unclosed one ends with the page, as does a comment.
+NO_TEXT = frozenset(
+    "script style noscript template svg iframe object select textarea annotation annotation-xml".split()
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
@@ -64,26 +65,72 @@ TRAINING_PAGES = 2000
 NEGATIVE = 0.02
 
 
+def _tag_end(html: str, at: int, last: int, quotes: set[str]) -> int:
+    """Where the tag ends whose name ends at ``at``; ``last`` is the last ``>`` of the page.
+
+    A value in quotes may hold a ``>``. A quote that is never closed is an ordinary character and
+    leaves ``quotes``, so that no later tag looks for its end again.
+    """
+    while True:
+        found = _VALUE_OR_END.search(html, at)
+        at = found.end()
+        if found[1] is None:
+            return at
+        if found[1] in quotes:
+            closed = html.find(found[1], at)
+            if 0 <= closed < last:
+                at = closed + 1
+            else:
+                quotes.remove(found[1])
+
+
+def markup(html: str) -> Iterator[tuple[int, int, bool, str, str]]:
+    """All markup in one pass: where it starts and ends, whether it is an end tag, name and attributes.
+
+    What has no text to it comes with an empty name. A ``<`` after the last ``>`` is text.
+    """
+    last, quotes = html.rfind(">"), {'"', "'"}
+    found = _MARKUP.search(html)
+    while found and (found.start() < last or found[0] == "<!--"):
+        name = (found[2] or "").lower()
+        if found[0] == "<!--":
+            end = html.find("-->", found.end())
+            end = end + 3 if end >= 0 else len(html)
+        elif not name:
+            end = html.find(">", found.end()) + 1
+        else:
+            end = _tag_end(html, found.end(), last, quotes)
+            if name in NO_TEXT and not found[1]:
+                close = re.compile(rf"</{name}(?![^\s/>])[^>]*>?", re.IGNORECASE).search(html, end)
+                end, name = close.end() if close else len(html), ""
+        yield found.start(), end, bool(found[1]), name, html[found.end() : end - 1] if name else ""
+        found = _MARKUP.search(html, end)
+
+
 class Part:
-    """A stretch of text or a tag, with the element that decides how it counts."""
+    """A stretch of text or a tag, with the element around it."""
 
-    __slots__ = ("kind", "text", "aside", "marked", "ends_block")
+    __slots__ = ("kind", "text", "aside", "marked", "element")
 
-    def __init__(self, kind: str, text: str | None, aside: bool, marked: bool, ends_block: bool = False):
-        self.kind, self.text, self.aside, self.marked, self.ends_block = kind, text, aside, marked, ends_block
+    def __init__(self, kind: str, text: str | None, marked: bool, element: Element):
+        self.kind, self.text, self.aside, self.marked, self.element = kind, text, element.aside, marked, element
 
 
 class Element:
     """An open element: what its tag says, and how much of the page's content it holds.
 
     ``level`` is 2 within ``main``, 1 within ``article``, -1 within a sure aside, else 0.
-    ``suspect`` elements are asides unless they turn out to hold most of the content.
+    ``suspect`` elements are asides unless they turn out to hold most of the content. Elements are
+    numbered in page order: those within one have the numbers after its own up to ``last``.
     """
 
-    __slots__ = ("tag", "around", "marked", "level", "sure", "suspect", "others_text", "titled", "words", "kind", "aside")
+    __slots__ = (
+        "tag", "around", "number", "last", "marked", "level", "sure", "suspect", "others_text", "titled", "words", "kind", "aside"
+    )
 
-    def __init__(self, tag: str, around: Element | None, attributes: str = ""):
+    def __init__(self, tag: str, around: Element | None, attributes: str = "", number: int = 0):
         self.tag, self.around, self.titled, self.words = tag, around, False, 0
+        self.number = self.last = number
         outer_marked, outer_level = (around.marked, around.level) if around else (False, 0)
         self.marked = outer_marked or tag in MARKED
         self.sure = tag in ASIDE and tag != "form" and not (tag == "header" and outer_marked)
@@ -96,6 +143,9 @@ class Element:
         own_level = 2 if tag == "main" else int(tag == "article")
         self.level = -1 if self.sure or outer_level < 0 else max(outer_level, own_level)
 
+    def holds(self, other: Element) -> bool:
+        return self.number <= other.number <= self.last
+
     def settle(self, content: int) -> None:
         """Decide whether this is an aside, on a page with ``content`` words of content."""
         wraps = 2 * self.words > content and (self.titled or not self.others_text)
@@ -138,11 +188,11 @@ def parts(html: str) -> list[Part]:
         if not link and not text.isspace():
             texts.append((text, element))
 
-    for found in _MARKUP.finditer(html):
-        if found.start() > at:
-            add_text(html[at : found.start()])
-        at = found.end()
-        tag = (found[3] or "").lower()
+    still_open: Counter[str] = Counter()
+    for start, end, closes, tag, attributes in markup(html):
+        if start > at:
+            add_text(html[at:start])
+        at = end
         if not tag:
             continue
         if tag == "br":
@@ -150,38 +200,41 @@ def parts(html: str) -> list[Part]:
             continue
         if tag in INLINE:
             if tag == "a":
-                link = not found[2]
+                link = not closes
             continue
         around = open_elements[-1]
         marked = around.marked
-        if found[2]:
-            depth = next((i for i in range(len(open_elements) - 1, 0, -1) if open_elements[i].tag == tag), 0)
-            if depth:
-                marked = open_elements[depth].marked
-                del open_elements[depth:]
+        if closes:
+            while still_open[tag]:
+                closed = open_elements.pop()
+                still_open[closed.tag] -= 1
+                if closed.tag == tag:
+                    marked = closed.marked
+                    break
         else:
             if tag == around.tag and tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option"):
-                open_elements.pop()
+                still_open[open_elements.pop().tag] -= 1
                 around = open_elements[-1]
             marked = around.marked or tag in MARKED
             if tag not in VOID:
-                element = Element(tag, around, found[4])
+                element = Element(tag, around, attributes, len(elements))
                 elements.append(element)
                 open_elements.append(element)
+                still_open[tag] += 1
                 if tag in ("h1", "main"):
-                    for outer in open_elements:
-                        outer.titled = True
+                    while element is not None and not element.titled:
+                        element.titled, element = True, element.around
         found_parts.append(("<" + tag, True, around, marked))
     if at < len(html):
         add_text(html[at:])
 
+    for element in reversed(elements[1:]):
+        element.around.last = max(element.around.last, element.last)
     content = _count_content(elements, texts) if any(element.suspect for element in elements) else 0
     for element in elements:
         element.settle(content)
     return [
-        Part(text, None, element.aside, marked, ends_block=True)
-        if is_tag
-        else Part(element.kind, text, element.aside, marked)
+        Part(text, None, marked, element) if is_tag else Part(element.kind, text, marked, element)
         for text, is_tag, element, marked in found_parts
     ]
 
@@ -232,7 +285,12 @@ def weight(part: Part, learned: dict[str, float]) -> float:
 
 
 def main_text(html: str, learned: dict[str, float]) -> str:
-    """The text of the best region of ``html``, blocks separated by an empty line."""
+    """The text of the best region of ``html``, blocks separated by an empty line.
+
+    The region says which element holds the article. All of that element is returned but the
+    asides in it, so links or notices near an end cost nothing. Where it is the whole page, only
+    the region is.
+    """
     page = parts(html)
     best = total = 0.0
     first = start = end = 0
@@ -242,9 +300,19 @@ def main_text(html: str, learned: dict[str, float]) -> str:
             total, start = 0.0, at + 1
         elif total > best:
             best, first, end = total, start, at + 1
+    held = [p.element for p in page[first:end] if p.text is not None and not p.aside and not p.text.isspace()]
+    if held:
+        holder, furthest = min(held, key=lambda e: e.number), max(held, key=lambda e: e.number)
+        while not holder.holds(furthest):
+            holder = holder.around
+        if holder.tag not in ("", "html", "body"):
+            while first and holder.holds(page[first - 1].element):
+                first -= 1
+            while end < len(page) and holder.holds(page[end].element):
+                end += 1
     blocks, block = [], ""
     for part in page[first:end]:
-        if part.ends_block:
+        if part.text is None:
             blocks.append(block)
             block = ""
         elif not part.aside:
