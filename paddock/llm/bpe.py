@@ -43,7 +43,7 @@ TEXTS = 500
 
 # Bounds of what a task remembers: arcs of the transducer, and chunks with their ids.
 MAX_ARCS = 200_000
-MAX_CHUNKS = 300_000
+MAX_CHUNKS = 200_000
 
 
 def rank_file() -> str:
