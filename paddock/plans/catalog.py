@@ -10,7 +10,8 @@ from a new process whose catalog has never seen them.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,17 @@ def use_database(spark: SparkSession, name: str) -> None:
     spark.catalog.setCurrentDatabase(name)
 
 
+@contextmanager
+def using_database(spark: SparkSession, name: str) -> Iterator[None]:
+    """Resolve bare table names in one database for a while; the earlier one is current again afterwards."""
+    before = spark.catalog.currentDatabase()
+    use_database(spark, name)
+    try:
+        yield
+    finally:
+        use_database(spark, before)
+
+
 def drop_table_if_exists(spark: SparkSession, name: str) -> None:
     """Drop a table before it is redefined; an external table's files stay."""
     spark.sql(f"DROP TABLE IF EXISTS {_ident(name)}")

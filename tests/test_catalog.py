@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from paddock.jobs import readback
+from paddock.jobs import readback, sql_access
 from paddock.plans import catalog, ingest, layers
 from paddock.sources.datasets import CIRCUITS, DATASETS, RACES, RESULTS
 from paddock.sources.readers import read_raw
@@ -226,3 +226,24 @@ def test_read_back_gives_the_stored_rows_of_one_value(spark, tmp_path):
         assert got.schema == stored.schema
         assert got.collect() == stored.where(f"{column} = {value}").collect() != []
         assert read(spark, lake, 999).count() == 0
+
+
+def test_bare_table_names_mean_one_database_and_the_earlier_one_comes_back(spark, scratch):
+    # Made-up races: 3 has nothing, 9 is unknown; another database has tables of the same names.
+    rows = {"races": [(1, 2000), (2, 2000), (2, 2000), (3, 2001)], "results": [(1, 0), (1, 0), (9, 0)], "qualifying": [(2, 0)]}
+    for database, kept in (("t_bare", rows), ("t_other", {})):
+        catalog.create_database(spark, database, f"{scratch}/{database}.db")
+        for name in ("races", "results", "qualifying", "lap_times", "pit_stops"):
+            df = spark.createDataFrame(kept.get(name, []), "race_id long, race_year int")
+            catalog.create_table_as_select(spark, f"{database}.{name}", df, path=f"{scratch}/{database}/{name}")
+    before = spark.catalog.currentDatabase()
+    try:
+        catalog.use_database(spark, "t_other")
+        found = sql_access.season_coverage(spark, "t_bare")
+        assert spark.catalog.currentDatabase() == "t_other"
+        assert sorted(map(tuple, found.collect())) == [(2000, 2, 1, 1, 0, 0), (2001, 1, 0, 0, 0, 0)]
+        with pytest.raises(AnalysisException), catalog.using_database(spark, "t_bare"):
+            spark.sql("SELECT * FROM no_such_table")
+        assert spark.catalog.currentDatabase() == "t_other"
+    finally:
+        catalog.use_database(spark, before)
