@@ -15,8 +15,9 @@ Layout:
   dominance measures, numeric profiles).
 - ``paddock.plans``: the ingestion job, catalog helpers, presentation tables,
   reports and the layer refreshes.
+- ``paddock.streaming``: race feeds loaded delivery by delivery.
 - ``paddock.jobs``: runnable entry points of the form ``fn(spark, source_dir)``.
-- ``paddock.cli``: ``python -m paddock refresh|report`` for scheduled runs.
+- ``paddock.cli``: ``python -m paddock refresh|load-new|report`` for scheduled runs.
 """
 
 __version__ = "0.1.0"
