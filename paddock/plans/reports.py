@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from paddock.operators.measures import dominance, points_and_races, standings_measures
 from paddock.operators.ranking import rank_desc, top_k_by_rank, within_top_k
+from paddock.settings import ensure_checkpoint_dir
 
 
 # -- race_results reports ---------------------------------------------------------------
@@ -167,35 +168,32 @@ def top_dominant_drivers(calculated: DataFrame, min_races: int = 50, k: int = 10
     )
 
 
-def top_career_driver_names(calculated: DataFrame, min_races: int = 50, k: int = 10) -> DataFrame:
-    """Names of drivers whose career ranks <= k (ties at the boundary kept)."""
-    careers = dominance(calculated, ["driver_name"], min_races)
-    return within_top_k(careers, "average_points", k).select("driver_name")
-
-
-def top_season_driver_names(calculated: DataFrame, min_races: int = 50, k: int = 10) -> DataFrame:
-    """Names of drivers with a qualifying season ranked <= k across all seasons."""
-    seasons = dominance(calculated, ["race_year", "driver_name"], min_races)
-    return within_top_k(seasons, "average_points", k).select("driver_name")
+def _by_season(calculated: DataFrame) -> DataFrame:
+    """Dominance by season and driver, stored: both the ranking and the output are made from it."""
+    ensure_checkpoint_dir(calculated.sparkSession)
+    return dominance(calculated, ["race_year", "driver_name"]).checkpoint()
 
 
-def seasons_of_drivers(calculated: DataFrame, names: DataFrame) -> DataFrame:
-    """Season-by-season dominance of the named drivers, no minimum per season.
+def _seasons_of_best(seasons: DataFrame, ranked: DataFrame, k: int) -> DataFrame:
+    """The seasons of drivers whose row in ``ranked`` has an average among the top ``k``, ties kept.
 
-    ``names`` is a DataFrame with a driver_name column (an ``IN (subquery)``,
-    planned as a left semi join; a NULL name never matches).
+    There is no minimum per season. A NULL name matches nobody.
     """
-    chosen = calculated.join(names.select("driver_name"), on="driver_name", how="left_semi")
-    return _by_average(dominance(chosen, ["race_year", "driver_name"]), "race_year", "driver_name")
+    names = within_top_k(ranked, "average_points", k).select("driver_name")
+    return _by_average(seasons.join(names, "driver_name", "left_semi").select(*seasons.columns), "race_year", "driver_name")
 
 
 def top_drivers_by_season(calculated: DataFrame, min_races: int = 50, k: int = 10) -> DataFrame:
     """Season-by-season dominance of the career top-k drivers, for charting."""
-    return seasons_of_drivers(calculated, top_career_driver_names(calculated, min_races, k))
+    seasons = _by_season(calculated)
+    races, points = F.sum("total_races"), F.sum("total_points")
+    careers = seasons.groupBy("driver_name").agg(races.alias("total_races"), (points / races).alias("average_points"))
+    return _seasons_of_best(seasons, careers.where(F.col("total_races") >= min_races), k)
 
 
 def top_drivers_by_season_literal(
     calculated: DataFrame, min_races: int = 50, k: int = 10
 ) -> DataFrame:
     """Season-by-season dominance of drivers whose best seasons rank in the top k across seasons."""
-    return seasons_of_drivers(calculated, top_season_driver_names(calculated, min_races, k))
+    seasons = _by_season(calculated)
+    return _seasons_of_best(seasons, seasons.where(F.col("total_races") >= min_races), k)

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paddock.settings import ensure_checkpoint_dir
+
 FILES_PER_VALUE = 8
 
 # A partition value with more rows than this is split over several tasks.
@@ -24,9 +26,10 @@ def write_parquet(
     Overwrite is static: folders of values the new data lacks are removed too, so
     a rerun (also after an interrupted run) leaves exactly one run's rows.
 
-    A partitioned write first deals the rows out by the partition columns in one
-    pass, so each value lands in one file. With ``cluster_by`` (a row key) a value of
-    more than ``ROWS_PER_FILE`` rows is split over up to ``FILES_PER_VALUE`` tasks.
+    A partitioned write first deals the rows out by the partition columns, so each value
+    lands in one file. With ``cluster_by`` (a row key) a value of more than
+    ``ROWS_PER_FILE`` rows is split over up to ``FILES_PER_VALUE`` tasks. To count them, the
+    rows are stored in the shared folder first; ``df`` is evaluated once.
     """
     parts = list(partition_by)
     if parts:
@@ -40,6 +43,8 @@ def write_parquet(
 
 def _split_large(df: DataFrame, tasks: int, parts: Sequence[str], cluster_by: Sequence[str]) -> DataFrame:
     """``df`` dealt out by ``parts``, and values with many rows by ``cluster_by`` too."""
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.checkpoint()
     value = F.struct(*parts)
     large = (
         df.groupBy(value.alias("_value"))

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 @pytest.fixture(scope="session")
@@ -41,3 +42,20 @@ def spark() -> SparkSession:
 def scratch(tmp_path: Path) -> str:
     """A fresh folder for files a test writes."""
     return str(tmp_path)
+
+
+@pytest.fixture
+def counted(spark):
+    """Makes a column count how many rows it is evaluated for."""
+
+    def count(column):
+        seen = spark.sparkContext.accumulator(0)
+
+        @F.udf("long")
+        def same(value):
+            seen.add(1)
+            return value
+
+        return same.asNondeterministic()(column), seen
+
+    return count

@@ -265,11 +265,15 @@ def test_standard_csv_quoting_is_read_exactly(spark, tmp_path):
     assert rows[2].alt is None
 
 
-def test_only_a_race_with_many_results_is_split_over_files(spark, tmp_path, monkeypatch):
+def test_only_a_race_with_many_results_is_split_over_files(spark, tmp_path, monkeypatch, counted):
     monkeypatch.setattr(writers, "ROWS_PER_FILE", 50)
     race = F.when(F.col("id") < 200, 1).when(F.col("id") < 220, 2)
     rows = spark.range(240).select(F.col("id").alias("result_id"), race.alias("race_id"))
-    writers.write_parquet(rows, str(tmp_path / "out"), RESULTS.partition_by, RESULTS.cluster_by)
+    result_id, seen = counted("result_id")
+    writers.write_parquet(
+        rows.select(result_id.alias("result_id"), "race_id"), str(tmp_path / "out"), RESULTS.partition_by, RESULTS.cluster_by
+    )
+    assert seen.value == 240
     files = {folder.name: len(list(folder.glob("*.parquet"))) for folder in (tmp_path / "out").glob("race_id=*")}
     assert files.pop("race_id=1") > 1
     assert files == {"race_id=2": 1, "race_id=__HIVE_DEFAULT_PARTITION__": 1}

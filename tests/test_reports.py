@@ -238,3 +238,15 @@ def test_numeric_profile_by_hand(spark):
     assert (got["count"].latitude, got["mean"].latitude, got["max"].latitude) == (2.0, 3.0, 4.0)
     assert (got["count"].longitude, got["mean"].longitude, got["stddev"].longitude) == (0.0, None, None)
     assert (got["count"].altitude, got["stddev"].altitude, got["min"].altitude) == (1.0, None, 5.0)
+
+
+@pytest.mark.parametrize("report", [rep.top_drivers_by_season, rep.top_drivers_by_season_literal])
+def test_season_by_season_reports_read_the_results_once(spark, counted, report):
+    # Made-up top-ten finishes: Ann is best over her career, Bo in a single season.
+    rows = [(2000, "Ann", 9)] * 3 + [(2001, "Ann", 7)] * 3 + [(2000, "Bo", 10)] * 3 + [(2001, "Bo", 1)] * 3 + [(2001, None, 10)]
+    points, seen = counted("calculated_points")
+    table = spark.createDataFrame(rows, "race_year int, driver_name string, calculated_points int").withColumn("calculated_points", points)
+    found = report(table, min_races=3, k=1).collect()
+    assert seen.value == len(rows)
+    name, points = ("Ann", [(2000, 27), (2001, 21)]) if report is rep.top_drivers_by_season else ("Bo", [(2000, 30), (2001, 3)])
+    assert [(r.driver_name, r.race_year, r.total_points) for r in found] == [(name, *row) for row in points]
