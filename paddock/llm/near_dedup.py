@@ -6,10 +6,13 @@ probability of their Jaccard similarity, so one pass of hashing gives two signat
 Signatures are cut into bands; sets that agree in a band are compared in full.
 
 Documents with equal sets are represented by one of them first, so thousands of copies cost one
-comparison. All sets of a bucket are compared with each other, blocks of them at a time: a task
-multiplies the incidence matrices of two blocks and returns only as many links as hold its
-documents together. Nothing is capped or left out; a bucket of ``m`` different sets takes
-``(m / BLOCK) ** 2 / 2`` such tasks.
+comparison. The sets of a bucket are compared in blocks: a task multiplies the incidence matrix of
+a block with itself and returns only as many links as hold its documents together. A bucket of
+more than one block takes two steps. First every block is compared together with a few pivots of
+the bucket, which connects nearly all near copies of one text. Then the sets outside the bucket's
+largest group are compared with all others. Two sets that are already connected need no link, so
+nothing is lost and nothing is capped; only sets that share a bucket without being similar still
+cost a comparison per pair.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from math import ceil, log
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.components import components
@@ -34,8 +37,10 @@ PERCENT = 80
 ROWS = 4
 MISSED = 1e-5
 
-# Sets in a block, and shingles that are compared at a time.
+# Sets in a block, about how many pivots join each block of a large bucket, and shingles that are
+# compared at a time.
 BLOCK = 256
+PIVOTS = 32
 COLUMNS = 4096
 
 _SKETCH = pa.schema(
@@ -129,6 +134,60 @@ def _compare(words: int, percent: int):
     return run
 
 
+def _compared(docs: DataFrame, units: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links that connect the similar documents of each unit (``doc_id``, ``band``, ``key``, ``i``, ``j``)."""
+    texts = docs.select("doc_id", "text").dropDuplicates(["doc_id"])
+    units = units.join(texts, "doc_id").groupBy("band", "key", "i", "j")
+    return units.applyInArrow(_compare(words, percent), "a long, b long")
+
+
+def _dealt(blocks: Column) -> Column:
+    """A block number for a member of a bucket; each band deals them out differently."""
+    return F.pmod(F.xxhash64("doc_id", "band"), blocks)
+
+
+def _first_units(members: DataFrame) -> DataFrame:
+    """Each block of a bucket as a unit, with the bucket's pivots in every one of them."""
+    blocks = F.col("blocks")
+    pivot = F.pmod(F.xxhash64("band", "doc_id"), F.ceil(blocks * BLOCK / PIVOTS)) == 0
+    every = F.sequence(F.lit(0).cast("long"), blocks - 1)
+    unit = F.explode(F.when(pivot, every).otherwise(F.array(_dealt(blocks))))
+    return members.select("doc_id", "band", "key", unit.alias("i")).withColumn("j", F.col("i"))
+
+
+def _units_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Units that bring each member outside its bucket's largest group together with all others.
+
+    The members outside fill the first blocks of the bucket, the largest group the rest. Units
+    are pairs of blocks, without those of two blocks of the largest group.
+    """
+    placed = members.join(groups, F.col("doc_id") == F.col("node"), "left").select(
+        "doc_id", "band", "key", F.coalesce("component", "doc_id").alias("component")
+    )
+    largest = (
+        placed.groupBy("band", "key", "component")
+        .agg(F.count(F.lit(1)).alias("size"))
+        .groupBy("band", "key")
+        .agg(F.max(F.struct("size", "component")).alias("top"), F.sum("size").alias("members"))
+        .where("members > top.size")
+        .select(
+            "band",
+            "key",
+            F.col("top.component").alias("largest"),
+            F.ceil((F.col("members") - F.col("top.size")) / BLOCK).alias("outside"),
+            F.ceil(F.col("top.size") / BLOCK).alias("inside"),
+        )
+    )
+    joined, outside, inside = F.col("component") == F.col("largest"), F.col("outside"), F.col("inside")
+    own = F.when(joined, outside + _dealt(inside)).otherwise(_dealt(outside))
+    last = F.when(joined, outside).otherwise(outside + inside) - 1
+    return (
+        placed.join(largest, ["band", "key"])
+        .select("doc_id", "band", "key", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("other"))
+        .select("doc_id", "band", "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    )
+
+
 def near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """Group documents that chains of links of at least ``percent`` Jaccard similarity connect.
 
@@ -161,18 +220,12 @@ def near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
         .agg(F.min(F.struct("band", "key")).alias("bucket"))
         .select("bucket.band", "bucket.key", F.ceil(F.col("members") / BLOCK).alias("blocks"))
     )
-    own, other = F.pmod(member, F.col("blocks")), F.col("other")
-    units = (
-        entries.join(buckets, ["band", "key"])
-        .select("doc_id", "band", "key", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .select("doc_id", "band", "key", F.least("own", other).alias("i"), F.greatest("own", other).alias("j"))
-    )
-    links = (
-        units.join(docs.select("doc_id", "text").dropDuplicates(["doc_id"]), "doc_id")
-        .groupBy("band", "key", "i", "j")
-        .applyInArrow(_compare(words, percent), "a long, b long")
-    )
-    groups = components(links)
+    members = entries.join(buckets, ["band", "key"])
+    links = kept(_compared(docs, _first_units(members), words, percent))
+    groups = kept(components(links))
+    apart = kept(_units_apart(members.where("blocks > 1"), groups))
+    if not apart.isEmpty():
+        groups = components(links.unionAll(_compared(docs, apart, words, percent)))
 
     representative = sets.select("digest", F.col("doc_id").alias("node")).join(groups, "node", "left")
     found = representative.select("digest", F.coalesce("component", "node").alias("component"))

@@ -119,6 +119,49 @@ def test_large_bucket_is_compared_in_blocks(spark, words, monkeypatch):
     assert near_dedup.near_copies(documents(spark, rows)).agg(F.max("component_id")).first()[0] == 0
 
 
+def test_thousands_of_different_near_copies_match_brute_force(spark, words):
+    pick = random.Random(5)
+    text, rows = pick.choices(words, k=300), []
+    for i in range(2500):
+        copy = list(text)
+        for at in pick.sample(range(300), pick.choice([1, 4, 8, 12, 16])):
+            copy[at] = f"new{i}x{at}"
+        rows.append((i, " ".join(copy), "s"))
+    seen: dict = {}
+    has = np.zeros((len(rows), 150_000), dtype=np.float32)
+    for i, t, _ in rows:
+        w = t.split()
+        has[i, [seen.setdefault(tuple(w[k : k + 3]), len(seen)) for k in range(298)]] = 1
+    # Only shingles of several texts can be common to two.
+    size, often = has.sum(axis=1), has[:, has.sum(axis=0) > 1]
+    common = often @ often.T
+    linked = 100 * common >= 85 * (size[:, None] + size[None, :] - common)
+    np.fill_diagonal(linked, True)
+    root = np.arange(len(rows))
+    while (lower := np.where(linked, root[None, :], len(rows)).min(axis=1)).tolist() != root.tolist():
+        root = lower
+    assert 100 < len(set(root.tolist())) < 2000
+    got = near_dedup.near_copies(documents(spark, rows), words=3, percent=85).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(root.tolist()))
+
+
+def test_units_of_a_large_bucket_grow_with_its_size(spark):
+    def bucket(size):
+        ids = spark.range(size).select(F.col("id").alias("doc_id"), F.lit(0).alias("band"), F.lit(5).alias("key"))
+        return ids.withColumn("blocks", F.lit(-(-size // near_dedup.BLOCK)).cast("long"))
+
+    for size in (5_000, 50_000):
+        units = near_dedup._first_units(bucket(size)).groupBy("i").count()
+        assert units.agg(F.sum("count")).first()[0] < 1.3 * size
+        assert units.agg(F.max("count")).first()[0] < 2 * near_dedup.BLOCK
+    # One group but for three members: only these are compared with the others.
+    groups = spark.range(3, 5_000).select(F.col("id").alias("node"), F.lit(3).cast("long").alias("component"))
+    units = near_dedup._units_apart(bucket(5_000), groups)
+    assert units.where("i = 0").select("doc_id").distinct().count() == 5_000
+    assert units.count() < 5_000 + 3 * 25
+    assert near_dedup._units_apart(bucket(5_000), groups.unionAll(spark.sql("select id, 3L from range(3)"))).isEmpty()
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(50, 60)] + [(7, 7)]
     got = dict(map(tuple, components(spark.createDataFrame(links, "a long, b long")).collect()))
