@@ -41,6 +41,9 @@ MISSED = 1e-5
 # compared at a time.
 BLOCK = 256
 PIVOTS = 32
+
+# Most rows of the broadcast that finds the few documents to compare again.
+SLOTS = 2**20
 COLUMNS = 4096
 
 _SKETCH = pa.schema(
@@ -141,6 +144,16 @@ def _compared(docs: DataFrame, units: DataFrame, words: int, percent: int) -> Da
     return units.applyInArrow(_compare(words, percent), "a long, b long")
 
 
+def _with_ids_of(docs: DataFrame, units: DataFrame) -> DataFrame:
+    """The ``doc_id`` and ``text`` of all documents in ``units``, and of others that share a slot.
+
+    The slots are few enough to broadcast at any size, so other texts need not be shuffled.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS))
+    slots = units.select(slot.alias("slot")).distinct()
+    return docs.select("doc_id", "text").join(F.broadcast(slots), slot == F.col("slot"), "left_semi")
+
+
 def _dealt(blocks: Column) -> Column:
     """A block number for a member of a bucket; each band deals them out differently."""
     return F.pmod(F.xxhash64("doc_id", "band"), blocks)
@@ -225,7 +238,7 @@ def near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     groups = kept(components(links))
     apart = kept(_units_apart(members.where("blocks > 1"), groups))
     if not apart.isEmpty():
-        groups = components(links.unionAll(_compared(docs, apart, words, percent)))
+        groups = components(links.unionAll(_compared(_with_ids_of(docs, apart), apart, words, percent)))
 
     representative = sets.select("digest", F.col("doc_id").alias("node")).join(groups, "node", "left")
     found = representative.select("digest", F.coalesce("component", "node").alias("component"))
