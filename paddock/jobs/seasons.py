@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.jobs.source import RawSource
-from paddock.plans import forecast, references, seasons, strength
+from paddock.plans import careers, forecast, references, seasons, strength
 from paddock.sources.datasets import DATASETS, DRIVERS, QUALIFYING, RACES, RESULTS
 
 
@@ -37,3 +37,22 @@ def podium_forecast(spark: SparkSession, source_dir: str, first_season: int = 20
     """Each result's chance of a podium as known before its race, learned from earlier seasons."""
     src = RawSource(spark, source_dir)
     return forecast.podium_forecast(src.processed(RESULTS), src.processed(RACES), src.processed(QUALIFYING), first_season)
+
+
+def standings_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Points and wins by season, team and driver, with subtotals at every level."""
+    return seasons.standings_rollup(RawSource(spark, source_dir).race_results())
+
+
+def scoring_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each driver's longest unbroken run of races with points."""
+    src = RawSource(spark, source_dir)
+    return careers.scoring_streaks(src.processed(RESULTS), src.processed(RACES), src.processed(DRIVERS))
+
+
+def teammate_distance(spark: SparkSession, source_dir: str, from_driver_id: int = 1) -> DataFrame:
+    """The fewest teammate links from one driver to every other."""
+    src = RawSource(spark, source_dir)
+    return careers.teammate_distance(
+        src.processed(RESULTS), src.processed(RACES), src.processed(DRIVERS), from_driver_id
+    )

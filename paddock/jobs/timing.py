@@ -39,3 +39,9 @@ def stint_pace(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pace and tyre wear of every stint between two pit stops (copies removed)."""
     src = RawSource(spark, source_dir)
     return timing.stint_pace(src.processed(LAP_TIMES), src.processed(PIT_STOPS))
+
+
+def undercuts(spark: SparkSession, source_dir: str, window_ms: int = 5000) -> DataFrame:
+    """Each pit stop with the rivals just ahead who stopped later, and who was in front afterwards."""
+    src = RawSource(spark, source_dir)
+    return timing.undercuts(src.processed(LAP_TIMES), src.processed(PIT_STOPS), window_ms)

@@ -91,3 +91,31 @@ def teammate_head_to_head(results: DataFrame, races: DataFrame) -> DataFrame:
             F.sum("b.points").alias("teammate_points"),
         )
     )
+
+
+def standings_rollup(race_results: DataFrame) -> DataFrame:
+    """Points, wins and results by season, team and driver, with all subtotals in one table.
+
+    ``level`` names what a row adds up: a ``driver`` in a team, a ``team``, a ``season`` or ``all``.
+    It also tells a driver without a name from the subtotal of the team. Results are summed per
+    driver first, so subtotals are made from these few rows and the results are read once.
+    """
+    groups = ["race_year", "team", "driver_name"]
+    per_driver = race_results.groupBy(*groups).agg(
+        F.sum("points").cast("double").alias("points"),
+        F.count_if(F.col("position") == 1).alias("wins"),
+        F.count(F.lit(1)).alias("results"),
+    )
+    # A bit for each column that a row does not group by.
+    folded = F.grouping_id()
+    level = F.when(folded == 0, "driver").when(folded == 1, "team").when(folded == 3, "season").otherwise("all")
+    return (
+        per_driver.rollup(*groups)
+        .agg(
+            level.alias("level"),
+            F.sum("points").alias("total_points"),
+            F.sum("wins").alias("wins"),
+            F.sum("results").alias("results"),
+        )
+        .select("level", *groups, "total_points", "wins", "results")
+    )

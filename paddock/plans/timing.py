@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.settings import ensure_checkpoint_dir
+
 
 def lap_summary(lap_times: DataFrame) -> DataFrame:
     """Per race and driver: laps completed, best, mean and total lap time in milliseconds.
@@ -159,3 +161,66 @@ def stint_pace(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
         "race_id", "driver_id", "stint", "first_lap", "last_lap", "laps", "best_ms", "average_ms",
         on_line("first_lap").alias("start_pace_ms"), on_line("last_lap").alias("end_pace_ms"),
     )
+
+
+def undercuts(lap_times: DataFrame, pit_stops: DataFrame, window_ms: int = 5000) -> DataFrame:
+    """Each pit stop with the rivals up to ``window_ms`` ahead who stopped later, and who won the place.
+
+    Cars are compared by elapsed time: on the lap before the stop, and on the lap after the rival's
+    stop, if neither stopped again by then. ``gained`` tells that the car is in front there.
+
+    Rivals are found by a range join: elapsed time is cut into pieces of ``window_ms``, and a
+    stopping car meets only the cars in its own piece and the one before. The joins read the cars'
+    times four times, so these are computed once and kept in the checkpoint folder.
+    """
+    ensure_checkpoint_dir(lap_times.sparkSession)
+    event = ["race_id", "driver_id", "lap"]
+    events = (
+        lap_times.select(*event, "milliseconds", F.lit(True).alias("driven"), F.lit(False).alias("stopped"))
+        .unionAll(pit_stops.select(*event, F.lit(None).cast("int"), F.lit(False), F.lit(True)))
+        .repartition("race_id", "driver_id")
+        .groupBy(*event)
+        .agg(F.min("milliseconds").alias("ms"), F.max("driven").alias("driven"), F.max("stopped").alias("stopped"))
+    )
+    car = Window.partitionBy("race_id", "driver_id")
+    later = car.orderBy(F.desc("lap")).rowsBetween(Window.unboundedPreceding, -1)
+    cars = (
+        events.withColumn("elapsed_ms", F.sum("ms").over(car.orderBy("lap")))
+        .withColumn("then_stop", F.last(F.when(F.col("stopped"), F.col("lap")), ignorenulls=True).over(later))
+        .withColumn("stop", F.last(F.when(F.col("stopped"), F.struct("lap", "then_stop")), ignorenulls=True).over(later))
+        .where("driven")
+        .select(*event, "elapsed_ms", F.col("stop.lap").alias("stop_lap"), F.col("stop.then_stop").alias("then_stop"))
+        .checkpoint()
+    )
+    piece = F.floor(F.col("elapsed_ms") / window_ms)
+    stopping = cars.where("stop_lap = lap + 1").withColumn("piece", F.explode(F.array(piece, piece - 1))).alias("own")
+    rivals = cars.where("stop_lap > lap + 1").withColumn("piece", piece).alias("rival")
+    gap = F.col("own.elapsed_ms") - F.col("rival.elapsed_ms")
+    after = F.col("rival.stop_lap") + 1
+    pairs = (
+        stopping.join(
+            rivals, [F.col(f"own.{c}") == F.col(f"rival.{c}") for c in ("race_id", "lap", "piece")]
+        )
+        .where(gap.between(1, window_ms))
+        .where(F.coalesce(F.col("own.then_stop") > after, F.lit(True)))
+        .where(F.coalesce(F.col("rival.then_stop") > after, F.lit(True)))
+        .select(
+            "own.race_id",
+            "own.driver_id",
+            F.col("own.stop_lap").alias("lap"),
+            F.col("rival.driver_id").alias("rival_id"),
+            F.col("rival.stop_lap").alias("rival_lap"),
+            gap.alias("gap_before_ms"),
+            after.alias("after_lap"),
+        )
+    )
+    own_after = cars.select("race_id", "driver_id", F.col("lap").alias("after_lap"), F.col("elapsed_ms").alias("own_ms"))
+    rival_after = own_after.withColumnsRenamed({"driver_id": "rival_id", "own_ms": "rival_ms"})
+    gap_after = F.col("own_ms") - F.col("rival_ms")
+    return (
+        pairs.join(own_after, ["race_id", "driver_id", "after_lap"])
+        .join(rival_after, ["race_id", "rival_id", "after_lap"])
+        .select(
+            *event, "rival_id", "rival_lap", "gap_before_ms", gap_after.alias("gap_after_ms"), (gap_after < 0).alias("gained")
+        )
+    )
