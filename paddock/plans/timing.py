@@ -4,16 +4,31 @@ Both feeds repeat some rows as exact copies. Copies are removed by grouping on t
 feed's natural key (race, driver, lap or stop) before measuring; the grouping runs
 partial aggregation map-side, so repeated rows and a driver who holds a large
 share of all laps collapse. Rows are first dealt out by race and driver, which
-both groupings need, so each feed is shuffled once.
+both groupings need, so each feed is shuffled once. The number of tasks follows from
+the number of rows, so a task needs no more memory when the feeds grow.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.settings import ensure_checkpoint_dir
 
+# About as many laps or stops are grouped and sorted by one task.
+ROWS_PER_TASK = 1_000_000
+
+
+def _tasks(*feeds: DataFrame) -> int:
+    """How many tasks the rows of ``feeds`` are dealt out to: one per core, or more for many rows.
+
+    Counting a Parquet feed reads its footers only.
+    """
+    cores = feeds[0].sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(sum(feed.count() for feed in feeds) / ROWS_PER_TASK))
+
 
 def lap_summary(lap_times: DataFrame) -> DataFrame:
     """Per race and driver: laps completed, best, mean and total lap time in milliseconds.
@@ -171,14 +186,16 @@ def undercuts(lap_times: DataFrame, pit_stops: DataFrame, window_ms: int = 5000)
 
     Rivals are found by a range join: elapsed time is cut into pieces of ``window_ms``, and a
     stopping car meets only the cars in its own piece and the one before. The joins read the cars'
-    times four times, so these are computed once and kept in the checkpoint folder.
+    times four times, so these are computed once and kept in the checkpoint folder. All joins are
+    within a race, so the times are dealt out by race, over as many tasks as they need.
     """
     ensure_checkpoint_dir(lap_times.sparkSession)
+    tasks = _tasks(lap_times, pit_stops)
     event = ["race_id", "driver_id", "lap"]
     events = (
         lap_times.select(*event, "milliseconds", F.lit(True).alias("driven"), F.lit(False).alias("stopped"))
         .unionAll(pit_stops.select(*event, F.lit(None).cast("int"), F.lit(False), F.lit(True)))
-        .repartition("race_id", "driver_id")
+        .repartition(tasks, "race_id", "driver_id")
         .groupBy(*event)
         .agg(F.min("milliseconds").alias("ms"), F.max("driven").alias("driven"), F.max("stopped").alias("stopped"))
     )
@@ -191,6 +208,7 @@ def undercuts(lap_times: DataFrame, pit_stops: DataFrame, window_ms: int = 5000)
         .where("driven")
         .select(*event, "elapsed_ms", F.col("stop.lap").alias("stop_lap"), F.col("stop.then_stop").alias("then_stop"))
         .checkpoint()
+        .repartition(tasks, "race_id")
     )
     piece = F.floor(F.col("elapsed_ms") / window_ms)
     stopping = cars.where("stop_lap = lap + 1").withColumn("piece", F.explode(F.array(piece, piece - 1))).alias("own")
