@@ -109,7 +109,7 @@ def race_trace(lap_times: DataFrame) -> DataFrame:
     which serves the removal of copies and all windows; a race has cars times laps rows.
     """
     laps = (
-        lap_times.repartition("race_id")
+        lap_times.repartition(_tasks(lap_times), "race_id")
         .groupBy("race_id", "driver_id", "lap")
         .agg(F.min("position").alias("position"), F.min("milliseconds").alias("milliseconds"))
     )
