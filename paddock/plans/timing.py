@@ -144,7 +144,7 @@ def stint_pace(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     events = (
         laps.select(*event, "milliseconds", F.lit(True).alias("driven"), F.lit(False).alias("stopped"))
         .unionAll(pit_stops.select(*event, F.lit(None).cast("int"), F.lit(False), F.lit(True)))
-        .repartition("race_id", "driver_id")
+        .repartition(_tasks(lap_times, pit_stops), "race_id", "driver_id")
         .groupBy(*event)
         .agg(F.min("milliseconds").alias("ms"), F.max("driven").alias("driven"), F.max("stopped").alias("stopped"))
     )

@@ -9,6 +9,7 @@ from paddock.plans import timing
 REPORTS = {
     "undercuts": lambda laps, stops: timing.undercuts(laps, stops),
     "race_trace": lambda laps, stops: timing.race_trace(laps),
+    "stint_pace": lambda laps, stops: timing.stint_pace(laps, stops),
 }
 
 
