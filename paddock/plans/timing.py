@@ -35,7 +35,7 @@ def lap_summary(lap_times: DataFrame) -> DataFrame:
 
     One lap counts once however often the feed repeats it.
     """
-    laps = lap_times.repartition("race_id", "driver_id").groupBy("race_id", "driver_id", "lap").agg(
+    laps = lap_times.repartition(_tasks(lap_times), "race_id", "driver_id").groupBy("race_id", "driver_id", "lap").agg(
         F.min("milliseconds").alias("milliseconds")
     )
     return laps.groupBy("race_id", "driver_id").agg(
@@ -51,7 +51,7 @@ def pit_stop_summary(pit_stops: DataFrame) -> DataFrame:
 
     One stop counts once however often the feed repeats it.
     """
-    stops = pit_stops.repartition("race_id", "driver_id").groupBy("race_id", "driver_id", "stop").agg(
+    stops = pit_stops.repartition(_tasks(pit_stops), "race_id", "driver_id").groupBy("race_id", "driver_id", "stop").agg(
         F.min("milliseconds").alias("milliseconds")
     )
     return stops.groupBy("race_id", "driver_id").agg(

@@ -10,6 +10,8 @@ REPORTS = {
     "undercuts": lambda laps, stops: timing.undercuts(laps, stops),
     "race_trace": lambda laps, stops: timing.race_trace(laps),
     "stint_pace": lambda laps, stops: timing.stint_pace(laps, stops),
+    "lap_summary": lambda laps, stops: timing.lap_summary(laps),
+    "pit_stop_summary": lambda laps, stops: timing.pit_stop_summary(stops),
 }
 
 
