@@ -73,6 +73,19 @@ def test_a_stop_halfway_and_a_lost_commit_change_nothing(spark, scratch, seed):
     assert [row[:3] for row in stored(spark, store)] == sorted(wanted)
 
 
+def test_old_versions_of_the_keys_are_given_up(spark, scratch):
+    """A run notes and keeps the last batches only, and leaves the session's own setting alone."""
+    name = "spark.sql.streaming.minBatchesToRetain"
+    before = spark.conf.get(name)
+    folder, store = f"{scratch}/laps", f"{scratch}/store"
+    for lap in range(8):
+        laps(folder, f"{lap}.csv", [(1, 1, lap)])
+    run(spark, folder, store, files_per_batch=1)
+    assert len(stored(spark, store)) == 8
+    assert len([p for p in Path(store, "_progress", "lap_times", "commits").iterdir() if p.name.isdigit()]) < 8
+    assert spark.conf.get(name) == before
+
+
 def test_all_feeds_store_what_a_full_load_stores_without_copies(spark, data_root, scratch):
     """The given tables in three deliveries, the second one repeating part of the first."""
     source = data_root / "odd"
