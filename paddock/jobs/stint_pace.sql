@@ -20,13 +20,19 @@ fitted AS (
     SELECT raceId, driverId, stint, min(lap) AS first_lap, max(lap) AS last_lap, count(*) AS laps,
            min(ms) FILTER (NOT stopped) AS best_ms,
            avg(ms) FILTER (NOT stopped) AS average_ms,
-           count(*) FILTER (NOT stopped) AS clear_laps,
-           regr_slope(ms, lap) FILTER (NOT stopped) AS slope,
-           regr_intercept(ms, lap) FILTER (NOT stopped) AS intercept
+           count(*) FILTER (NOT stopped) AS n,
+           sum(lap::DOUBLE) FILTER (NOT stopped) AS x,
+           sum(ms::DOUBLE) FILTER (NOT stopped) AS y,
+           sum(lap::DOUBLE * lap) FILTER (NOT stopped) AS xx,
+           sum(lap::DOUBLE * ms) FILTER (NOT stopped) AS xy
     FROM numbered
     GROUP BY raceId, driverId, stint
+),
+sloped AS (
+    -- Least squares from sums of whole numbers, which are exact in any order of the rows.
+    SELECT *, CASE WHEN n > 1 THEN (n * xy - x * y) / (n * xx - x * x) END AS slope FROM fitted
 )
 SELECT raceId AS race_id, driverId AS driver_id, stint::INT AS stint, first_lap, last_lap, laps, best_ms, average_ms,
-       CASE WHEN clear_laps > 1 THEN intercept + slope * first_lap END AS start_pace_ms,
-       CASE WHEN clear_laps > 1 THEN intercept + slope * last_lap END AS end_pace_ms
-FROM fitted
+       (y + slope * (n * first_lap - x)) / n AS start_pace_ms,
+       (y + slope * (n * last_lap - x)) / n AS end_pace_ms
+FROM sloped

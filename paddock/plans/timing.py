@@ -151,6 +151,9 @@ def stint_pace(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("race_id", "driver_id").orderBy("lap").rowsBetween(Window.unboundedPreceding, -1)
     stint = (F.coalesce(F.sum(F.col("stopped").cast("int")).over(earlier), F.lit(0)) + 1).cast("int")
     clear = F.when(~F.col("stopped"), F.col("ms"))
+    # The line is made of sums of whole numbers, which are exact in any order of the rows.
+    y = F.when(F.col("lap").isNotNull(), clear).cast("double")
+    x = F.when(y.isNotNull(), F.col("lap")).cast("double")
     stints = (
         events.withColumn("stint", stint)
         .where("driven")
@@ -161,16 +164,19 @@ def stint_pace(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("laps"),
             F.min(clear).alias("best_ms"),
             F.avg(clear).alias("average_ms"),
-            F.count(clear).alias("clear_laps"),
-            F.regr_slope(clear, F.col("lap")).alias("slope"),
-            F.avg(F.when(~F.col("stopped"), F.col("lap"))).alias("middle_lap"),
+            F.count(x).alias("n"),
+            F.sum(x).alias("x"),
+            F.sum(y).alias("y"),
+            F.sum(x * x).alias("xx"),
+            F.sum(x * y).alias("xy"),
         )
     )
 
     def on_line(lap: str) -> Column:
         """The line passes through the middle of the laps at their average time."""
-        time = F.col("average_ms") + F.col("slope") * (F.col(lap) - F.col("middle_lap"))
-        return F.when(F.col("clear_laps") > 1, time)
+        n, x, y = F.col("n"), F.col("x"), F.col("y")
+        slope = (n * F.col("xy") - x * y) / (n * F.col("xx") - x * x)
+        return F.when(n > 1, (y + slope * (n * F.col(lap) - x)) / n)
 
     return stints.select(
         "race_id", "driver_id", "stint", "first_lap", "last_lap", "laps", "best_ms", "average_ms",
