@@ -8,6 +8,11 @@ import re
 _RUN = re.compile(r"\s ")
 
 
+def cut_at_spaces(text: str) -> bool:
+    """Whether ``text`` may be cut at each of its spaces: none follows other white space."""
+    return _RUN.search(text) is None
+
+
 def space_chunks(text: str) -> list[str] | None:
     """``text`` cut at its spaces, or None where a space follows other white space.
 
@@ -15,4 +20,4 @@ def space_chunks(text: str) -> list[str] | None:
     point. So the tokens of the text are those of the first chunk, then those of each other
     chunk with its space in front; chunks repeat far more often than texts.
     """
-    return None if _RUN.search(text) else text.split(" ")
+    return text.split(" ") if cut_at_spaces(text) else None

@@ -17,22 +17,24 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.llm.chunks import space_chunks
+from paddock.llm.chunks import cut_at_spaces
 from paddock.llm.huffman import MAX_BITS, Code, code_lengths
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 BLOCK = 65_536
 
-# Texts that one call of the tokenizer takes, and chunks whose ids a Python worker remembers.
-TEXTS = 500
+# Texts that are encoded together, new chunks that the tokenizer takes as one text (short enough for
+# the processor's cache), and chunks whose ids a Python worker remembers.
+TEXTS = 1000
+JOINED = 500
 MAX_CHUNKS = 700_000
 
 _BLOCKS = pa.schema(
@@ -71,24 +73,44 @@ class Encoder:
         self.spaced = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.spaced[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text, packed."""
-        cut = [space_chunks(text) or [] for text in texts]
+    def encode(self, texts: pa.Array, end_id: int) -> pa.Array:
+        """Ids of each text and ``end_id``, packed."""
         # What is not cut at its spaces, and the first chunk of all others, is encoded as it is.
-        heads = [chunks[0] if chunks else text for text, chunks in zip(texts, cut, strict=True)]
+        heads, whole = [], []
+        for text in texts.to_pylist():
+            whole.append(not cut_at_spaces(text))
+            heads.append(text if whole[-1] else text.partition(" ")[0])
+        cut = pc.split_pattern(pc.if_else(pa.array(whole), "", texts) if any(whole) else texts, " ")
+        borders = cut.offsets.to_numpy()
+        later = np.ones(borders[-1], dtype=bool)
+        later[borders[:-1]] = False
+        chunks = cut.flatten().filter(pa.array(later)).dictionary_encode()
+        distinct = self._recall(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
+
+        # A text is a row of packed runs: its head, its other chunks and the end id.
+        end = np.array([end_id], dtype=self.packing).tobytes()
+        runs = pa.array([*distinct, *self._run(heads), end], pa.large_binary())
+        text = np.arange(len(heads))
+        order = np.full(len(later) + len(heads), len(runs) - 1)
+        order[np.flatnonzero(later) + np.repeat(text, np.diff(borders) - 1)] = chunks.indices
+        order[borders[:-1] + text] = len(distinct) + text
+        _, offsets, ids = runs.take(pa.array(order)).buffers()
+        ends = np.frombuffer(offsets, np.int64)[borders + np.arange(len(borders))]
+        return pa.Array.from_buffers(pa.large_binary(), len(heads), [None, pa.py_buffer(ends), ids])
+
+    def _recall(self, chunks: list[str]) -> list[bytes]:
+        """Packed ids of each chunk with its space; what is new is encoded now."""
         if len(self.known) > MAX_CHUNKS:  # keep this many older ones too, so that frequent chunks stay
             self.older, self.known = self.known, {}
-        new = set(chain.from_iterable(chunks[1:] for chunks in cut)).difference(self.known)
-        again = self.older.keys() & new
+        found = list(map(self.known.get, chunks))
+        new = {chunk for chunk, ids in zip(chunks, found, strict=True) if ids is None}
+        again = self.older.keys() & new if self.older else set()
         self.known.update((chunk, self.older[chunk]) for chunk in again)
         self._learn(new - again)
-        return [
-            head + b"".join(map(self.known.__getitem__, chunks[1:]))
-            for head, chunks in zip(self._run(heads), cut, strict=True)
-        ]
+        return [self.known[chunk] if ids is None else ids for chunk, ids in zip(chunks, found, strict=True)]
 
     def _learn(self, chunks: set[str]) -> None:
-        """Encode new chunks, each with its space, as one text.
+        """Encode new chunks, each with its space, joined to longer texts.
 
         Only the first token of a chunk begins with a space, which tells the chunks apart again.
         A chunk that ends in white space would run into the next space and is encoded alone.
@@ -101,16 +123,18 @@ class Encoder:
         alone = [chunk for chunk in chunks if not chunk or chunk[-1].isspace()]
         self.known.update(zip(alone, self._run([" " + chunk for chunk in alone]), strict=True))
         joined = list(chunks.difference(alone))
-        if not joined:
-            return
-        coded = self.tokenizer.encode_batch_fast([" " + " ".join(joined)], add_special_tokens=False)[0]
+        for at in range(0, len(joined), JOINED):
+            self._learn_joined(joined[at : at + JOINED])
+
+    def _learn_joined(self, chunks: list[str]) -> None:
+        coded = self.tokenizer.encode_batch_fast([" " + " ".join(chunks)], add_special_tokens=False)[0]
         ids = np.array(coded.ids, dtype=self.packing)
         first = np.flatnonzero(self.spaced[ids])
-        if len(first) != len(joined):
+        if len(first) != len(chunks):
             raise ValueError("the tokenizer does not begin a new piece at every single space")
         packed, ends = ids.tobytes(), [*(ids.itemsize * first[1:]).tolist(), ids.nbytes]
         begin = 0
-        for chunk, end in zip(joined, ends, strict=True):
+        for chunk, end in zip(chunks, ends, strict=True):
             self.known[chunk] = packed[begin:end]
             begin = end
 
@@ -133,16 +157,15 @@ def _packing(path: str) -> str:
 
 def _encode_texts(path: str, packing: str, end_id: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end, counts = np.array([end_id], dtype=packing).tobytes(), np.zeros(0, dtype=np.int64)
+        counts = np.zeros(0, dtype=np.int64)
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS):
                 part = batch.slice(at, TEXTS)
-                texts = [text or "" for text in part.column("text").to_pylist()]
-                ids = [one + end for one in _encoder(path, packing).encode(texts)]
-                more = np.bincount(np.frombuffer(b"".join(ids), dtype=packing), minlength=len(counts))
+                ids = _encoder(path, packing).encode(pc.fill_null(part.column("text"), ""), end_id)
+                more = np.bincount(np.frombuffer(ids.buffers()[2], dtype=packing), minlength=len(counts))
                 more[: len(counts)] += counts
                 counts = more
-                columns = [part.column("doc_id"), pa.array(ids, pa.binary()), pa.nulls(len(ids), pa.binary())]
+                columns = [part.column("doc_id"), ids.cast(pa.binary()), pa.nulls(len(ids), pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "counts"])
         last = [pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.array([counts.tobytes()])]
         yield pa.RecordBatch.from_arrays(last, ["doc_id", "ids", "counts"])

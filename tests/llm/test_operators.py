@@ -11,6 +11,7 @@ from collections import Counter
 from importlib import resources
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ from paddock.llm import (
     toxicity,
 )
 from paddock.llm.components import components
-from paddock.llm.token_files import read_token_files, write_token_files
+from paddock.llm.token_files import Encoder, read_token_files, write_token_files
 
 # ``kept`` and ``digest`` are extra columns with names that the operators use themselves.
 COLUMNS = "doc_id long, text string, lang string, source string, kept string, digest int"
@@ -252,6 +253,27 @@ def test_token_files_keep_order_and_ids(spark, odd, scratch):
     assert read_token_files(spark, f"{scratch}/none").count() == 0
 
 
+def test_encoder_looks_up_repeated_words_once():
+    class Counted(dict):
+        lookups = 0
+
+        def get(self, key, default=None):
+            self.lookups += 1
+            return super().get(key, default)
+
+        def __getitem__(self, key):
+            self.lookups += 1
+            return super().__getitem__(key)
+
+    encoder = Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), "<u2")
+    encoder.known = Counted()
+    texts = ["to be, or not to be " * 500, "", " ", "two  spaces", "be\n not", "<|endoftext|> or"]
+    got = encoder.encode(pa.array(["left out", *texts]).slice(1), 0).to_pylist()
+    coded = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert got == [np.array([*one.ids, 0], "<u2").tobytes() for one in coded]
+    assert encoder.known.lookups < 50
+
+
 def test_measures_of_a_text():
     text = "a b c d e x a b c d e\nline |\nline |\n \n"
     assert quality_rules.measure(text) == (15, 21, 2, 1, 10)
